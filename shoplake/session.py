@@ -54,16 +54,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that write intermediate or result files put them under this folder,
-    because every executor can reach it. There is no fallback to a local
-    temporary folder: on a cluster that would silently lose data.
+    because every executor can reach it. When it is unset the session's
+    warehouse folder is used; never a machine-local temporary folder, which
+    on a cluster would silently lose data.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         checkpoint = spark.sparkContext.getCheckpointDir()
         value = checkpoint.rsplit("/", 1)[0] if checkpoint else None
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        # The warehouse folder is the other location a cluster shares by design.
+        value = spark.conf.get("spark.sql.warehouse.dir") + "/_shoplake"
     return value.rstrip("/")
 
 
