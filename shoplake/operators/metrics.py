@@ -315,11 +315,16 @@ def label_health(rows: DataFrame) -> DataFrame:
 
 # ---- lake tables --------------------------------------------------------------------
 
+def hour_partitions(clock: str | Column) -> dict[str, Column]:
+    """Zero-padded UTC ``year, month, day, hour`` text of a timestamp."""
+    c = F.col(clock) if isinstance(clock, str) else clock
+    return {"year": F.date_format(c, "yyyy"), "month": F.date_format(c, "MM"),
+            "day": F.date_format(c, "dd"), "hour": F.date_format(c, "HH")}
+
+
 def partition_paths(messages: DataFrame, clock: str = "broker_ts") -> DataFrame:
     """The hour partition folder each message lands in, from its arrival time."""
-    c = F.col(clock)
-    parts = {"year": F.date_format(c, "yyyy"), "month": F.date_format(c, "MM"),
-             "day": F.date_format(c, "dd"), "hour": F.date_format(c, "HH")}
+    parts = hour_partitions(clock)
     out = messages.select("topic", "partition", "offset", *[v.alias(k) for k, v in parts.items()])
     return out.withColumn("path", F.concat(F.col("topic"), F.lit("/year="), F.col("year"),
                                            F.lit("/month="), F.col("month"), F.lit("/day="),

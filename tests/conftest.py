@@ -47,9 +47,8 @@ def spark(scratch) -> SparkSession:
     session = build_session("shoplake-tests", master="local[*]", extra={
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "8",
+        "spark.checkpoint.dir": os.path.join(scratch, "shared"),
     })
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
