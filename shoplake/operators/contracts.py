@@ -389,3 +389,40 @@ def serialize_events(messages: DataFrame, as_of: str | Column = "broker_ts") ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+SOURCE_FIELDS = ("source_topic", "source_partition", "source_offset")
+
+
+def routed_lines(messages: DataFrame, as_of: str | Column = "broker_ts") -> DataFrame:
+    """Each message of the three event topics as the line it lands as.
+
+    A valid event becomes its contract fields in order (date-times as naive
+    UTC text with microseconds); a reject becomes a dead-letter record with
+    ``event_type`` (the topic's type), ``error``, ``failed_fields`` and the
+    original ``payload``. Both carry the source coordinates, so every landed
+    line can be traced to its message. One projection: each payload is parsed
+    once and checked by its own topic's contract. Works on streams.
+    """
+    as_of_col = F.col(as_of) if isinstance(as_of, str) else as_of
+    id_parts = [F.col("topic"), F.col("partition"), F.col("offset")]
+    per_topic = {c.topic: (c, validation_columns(c, as_of_col, id_parts)) for c in CONTRACTS}
+    src = [F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"),
+           F.col("offset").alias("source_offset")]
+    valid = line = None
+    for topic, (c, cols) in per_topic.items():
+        fields = [(P.micros_text(cols[f.name]) if f.kind == "datetime" else cols[f.name]).alias(f.name)
+                  for f in c.fields]
+        event = F.to_json(F.struct(*fields, *src), {"ignoreNullFields": "false"})
+        dead = F.to_json(F.struct(F.lit(c.event_type).alias("event_type"),
+                                  cols["error_text"].alias("error"),
+                                  cols["errors"].alias("failed_fields"),
+                                  F.col("value").alias("payload"), *src))
+        this_line = F.when(cols["valid"], event).otherwise(dead)
+        is_topic = F.col("topic") == topic
+        valid = F.when(is_topic, cols["valid"]) if valid is None else valid.when(is_topic, cols["valid"])
+        line = F.when(is_topic, this_line) if line is None else line.when(is_topic, this_line)
+    return (prepare(messages.filter(F.col("topic").isin(*BY_TOPIC)))
+            .select("topic", "partition", "offset", "broker_ts",
+                    F.when(valid, F.col("topic")).otherwise(F.lit(DLQ_TOPIC)).alias("destination"),
+                    line.alias("line")))

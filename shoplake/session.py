@@ -42,7 +42,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def build_session(app_name: str = "shoplake", master: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in {**REQUIRED_CONF, **SCALE_CONF, **(extra or {})}.items():
