@@ -126,7 +126,7 @@ def round_half_even_2(x: Column) -> Column:
     2.68; ``format_number`` formats the exact binary value with half-even
     rounding, so its text, without grouping commas, is the right decimal.
     """
-    return F.regexp_replace(F.format_number(x, 2), ",", "").cast("double")
+    return F.regexp_replace(F.format_number(x, 2), ",", "").try_cast("double")
 
 
 def micros_text(ts: Column) -> Column:

@@ -129,12 +129,27 @@ def prepare(messages: DataFrame) -> DataFrame:
         *[P.raw(F.col("_payload"), n).alias(f"_v_{n}") for n in ALL_FIELDS])
 
 
+def _coerced(prepared: DataFrame, contracts: tuple[Contract, ...]) -> DataFrame:
+    """Add each declared field's coerced value and type flag, once per field."""
+    seen, cols = set(), []
+    for c in contracts:
+        for f in c.fields:
+            if f.name in seen:
+                continue
+            seen.add(f.name)
+            v = F.col(f"_v_{f.name}")
+            ok, value = _coerce(f, v)
+            cols += [ok.alias(f"_ok_{f.name}"), value.alias(f"_val_{f.name}"),
+                     P.is_json_null(v).alias(f"_null_{f.name}")]
+    return prepared.select("*", *cols)
+
+
 def _field_check(contract: Contract, field: Field, as_of: Column,
                  new_id: Column) -> tuple[Column, Column, Column, Column]:
-    """(ok, typed value after defaults, reason when failing, filled flag)."""
+    """(ok, typed value after defaults, reason when failing, filled flag),
+    over the columns ``_coerced`` adds."""
     is_present = F.col(f"_has_{field.name}")
-    v = F.col(f"_v_{field.name}")
-    coerced_ok, value = _coerce(field, v)
+    coerced_ok, value = F.col(f"_ok_{field.name}"), F.col(f"_val_{field.name}")
 
     rule_reason = F.lit(None).cast("string")
     rule_ok = F.lit(True)
@@ -156,7 +171,7 @@ def _field_check(contract: Contract, field: Field, as_of: Column,
     type_reason = {"text": "must be a string", "count": "not a whole number",
                    "price": "must be a number", "datetime": "not a valid date-time"}[field.kind]
     reason = (F.when(~is_present, F.lit("required"))
-              .when(P.is_json_null(v), F.lit("must not be null"))
+              .when(F.col(f"_null_{field.name}"), F.lit("must not be null"))
               .when(~coerced_ok, F.lit(type_reason))
               .otherwise(rule_reason))
     ok = is_present & coerced_ok & F.coalesce(rule_ok, F.lit(False))
@@ -174,36 +189,65 @@ def _field_check(contract: Contract, field: Field, as_of: Column,
     return ok, value.cast(field.spark_type), reason, filled
 
 
-def validation_columns(contract: Contract, as_of: Column,
-                       id_parts: list[Column]) -> dict[str, Column]:
-    """Expressions for ``valid``, ``errors``, ``error_text`` and the typed fields,
-    over the columns that ``prepare`` adds.
+def _p(contract: Contract, name: str) -> str:
+    return f"_{contract.event_type}__{name}"
+
+
+def add_checks(prepared: DataFrame, contracts: tuple[Contract, ...], as_of: Column,
+               id_parts: list[Column], by_topic: bool = False) -> DataFrame:
+    """Add the contract checks to rows that ``prepare`` produced, in stages.
+
+    Stage one computes each field's pass flag, typed value, failure reason
+    and default flag; stage two the sorted list of failed fields; stage three
+    validity and the dead-letter text. Each stage is its own projection, so
+    every check is evaluated once per row instead of once per output column
+    that depends on it. With ``by_topic`` a row is checked only by the
+    contract of its own topic.
 
     ``id_parts`` seed the id given to an order that arrives without one, so a
     recomputed message gets the same id.
     """
-    payload = F.col("_payload")
     new_id = P.name_based_id(*id_parts)
-    checks = {f.name: _field_check(contract, f, as_of, new_id) for f in contract.fields}
-    failed = F.array_compact(F.array(*[F.when(~ok, F.lit(name))
-                                       for name, (ok, _, _, _) in checks.items()]))
-    errors = F.when(P.is_object(payload), F.array_sort(failed)).otherwise(F.array(F.lit("value")))
-    reasons = F.array_compact(F.array(*[
-        F.when(~ok, F.concat(F.lit(name + ": "), reason))
-        for name, (ok, _, reason, _) in sorted(checks.items())]))
-    reasons = F.when(P.is_object(payload), reasons).otherwise(
-        F.array(F.lit("value: not a JSON object")))
-    count = F.size(reasons)
-    error_text = F.concat(count.cast("string"),
-                          F.when(count == 1, F.lit(" validation error for "))
-                          .otherwise(F.lit(" validation errors for ")),
-                          F.lit(contract.event_type), F.lit("; "), F.array_join(reasons, "; "))
-    valid = F.size(errors) == 0
-    cols = {"valid": valid, "errors": errors,
-            "error_text": F.when(~valid, error_text)}
-    for name, (_, typed, _, filled) in checks.items():
-        cols[name] = F.when(valid, typed)
-        cols[f"_{name}_filled"] = filled
+    fields, failed, summary = [], [], []
+    for c in contracts:
+        mine = F.col("topic") == F.lit(c.topic)
+        for f in c.fields:
+            ok, value, reason, filled = _field_check(c, f, as_of, new_id)
+            if by_topic:
+                ok, value, reason, filled = (F.when(mine, x) for x in (ok, value, reason, filled))
+            fields += [ok.alias(_p(c, f.name + "_ok")), value.alias(_p(c, f.name + "_value")),
+                       reason.alias(_p(c, f.name + "_reason")), filled.alias(_p(c, f.name + "_filled"))]
+        names = F.array_compact(F.array(*[F.when(~F.col(_p(c, f.name + "_ok")), F.lit(f.name))
+                                          for f in c.fields]))
+        errors = F.when(P.is_object(F.col("_payload")), F.array_sort(names)).otherwise(
+            F.array(F.lit("value")))
+        failed.append(errors.alias(_p(c, "errors")))
+        reasons = F.array_compact(F.array(*[
+            F.when(~F.col(_p(c, f.name + "_ok")),
+                   F.concat(F.lit(f.name + ": "), F.col(_p(c, f.name + "_reason"))))
+            for f in sorted(c.fields, key=lambda f: f.name)]))
+        reasons = F.when(P.is_object(F.col("_payload")), reasons).otherwise(
+            F.array(F.lit("value: not a JSON object")))
+        count = F.size(reasons)
+        text = F.concat(count.cast("string"),
+                        F.when(count == 1, F.lit(" validation error for "))
+                        .otherwise(F.lit(" validation errors for ")),
+                        F.lit(c.event_type), F.lit("; "), F.array_join(reasons, "; "))
+        valid = F.size(F.col(_p(c, "errors"))) == 0
+        summary += [valid.alias(_p(c, "valid")), F.when(~valid, text).alias(_p(c, "error_text"))]
+    return (_coerced(prepared, contracts).select("*", *fields).select("*", *failed)
+            .select("*", *summary))
+
+
+def validation_columns(contract: Contract) -> dict[str, Column]:
+    """``valid``, ``errors``, ``error_text`` and the typed fields (null on
+    rejects) of ``contract``, over the columns ``add_checks`` adds."""
+    valid = F.col(_p(contract, "valid"))
+    cols = {"valid": valid, "errors": F.col(_p(contract, "errors")),
+            "error_text": F.col(_p(contract, "error_text"))}
+    for f in contract.fields:
+        cols[f.name] = F.when(valid, F.col(_p(contract, f.name + "_value")))
+        cols[f"_{f.name}_filled"] = F.col(_p(contract, f.name + "_filled"))
     return cols
 
 
@@ -217,9 +261,9 @@ def validate(messages: DataFrame, contract: Contract, as_of: str | Column = "bro
     """
     as_of_col = F.col(as_of) if isinstance(as_of, str) else as_of
     id_parts = [F.col(c) for c in keep] if keep else [F.col("value")]
-    cols = validation_columns(contract, as_of_col, id_parts)
-    return prepare(messages).select(*keep, *[c.alias(n) for n, c in cols.items()
-                                             if not n.startswith("_")])
+    checked = add_checks(prepare(messages), (contract,), as_of_col, id_parts)
+    cols = validation_columns(contract)
+    return checked.select(*keep, *[c.alias(n) for n, c in cols.items() if not n.startswith("_")])
 
 
 def validate_topic(messages: DataFrame, contract: Contract,
@@ -240,7 +284,7 @@ def validate_all(messages: DataFrame, as_of: str | Column = "broker_ts") -> Data
     """
     as_of_col = F.col(as_of) if isinstance(as_of, str) else as_of
     id_parts = [F.col("topic"), F.col("partition"), F.col("offset")]
-    per_topic = {c.topic: validation_columns(c, as_of_col, id_parts) for c in CONTRACTS}
+    per_topic = {c.topic: validation_columns(c) for c in CONTRACTS}
 
     def pick(name: str) -> Column:
         expr = None
@@ -253,7 +297,9 @@ def validate_all(messages: DataFrame, as_of: str | Column = "broker_ts") -> Data
     for c in CONTRACTS:
         event_type = (F.when(F.col("topic") == c.topic, F.lit(c.event_type)) if event_type is None
                       else event_type.when(F.col("topic") == c.topic, F.lit(c.event_type)))
-    return (prepare(messages.filter(F.col("topic").isin(*BY_TOPIC)))
+    checked = add_checks(prepare(messages.filter(F.col("topic").isin(*BY_TOPIC))), CONTRACTS,
+                         as_of_col, id_parts, by_topic=True)
+    return (checked
             .select("topic", "partition", "offset", "broker_ts",
                     pick("valid").alias("valid"), pick("errors").alias("errors"),
                     pick("error_text").alias("error_text"), event_type.alias("event_type")))
@@ -277,8 +323,10 @@ def dead_letters(messages: DataFrame, as_of: str | Column = "broker_ts") -> Data
     id_parts = [F.col("topic"), F.col("partition"), F.col("offset")]
     parts = []
     for c in CONTRACTS:
-        cols = validation_columns(c, as_of_col, id_parts)
-        parts.append(prepare(messages.filter(F.col("topic") == c.topic))
+        cols = validation_columns(c)
+        checked = add_checks(prepare(messages.filter(F.col("topic") == c.topic)), (c,),
+                             as_of_col, id_parts)
+        parts.append(checked
                      .select("topic", "partition", "offset", F.lit(c.event_type).alias("event_type"),
                              cols["valid"].alias("valid"),
                              cols["errors"].alias("failed_fields"),
@@ -406,7 +454,7 @@ def routed_lines(messages: DataFrame, as_of: str | Column = "broker_ts") -> Data
     """
     as_of_col = F.col(as_of) if isinstance(as_of, str) else as_of
     id_parts = [F.col("topic"), F.col("partition"), F.col("offset")]
-    per_topic = {c.topic: (c, validation_columns(c, as_of_col, id_parts)) for c in CONTRACTS}
+    per_topic = {c.topic: (c, validation_columns(c)) for c in CONTRACTS}
     src = [F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"),
            F.col("offset").alias("source_offset")]
     valid = line = None
@@ -422,7 +470,9 @@ def routed_lines(messages: DataFrame, as_of: str | Column = "broker_ts") -> Data
         is_topic = F.col("topic") == topic
         valid = F.when(is_topic, cols["valid"]) if valid is None else valid.when(is_topic, cols["valid"])
         line = F.when(is_topic, this_line) if line is None else line.when(is_topic, this_line)
-    return (prepare(messages.filter(F.col("topic").isin(*BY_TOPIC)))
+    checked = add_checks(prepare(messages.filter(F.col("topic").isin(*BY_TOPIC))), CONTRACTS,
+                         as_of_col, id_parts, by_topic=True)
+    return (checked
             .select("topic", "partition", "offset", "broker_ts",
                     F.when(valid, F.col("topic")).otherwise(F.lit(DLQ_TOPIC)).alias("destination"),
                     line.alias("line")))

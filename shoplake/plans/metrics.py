@@ -27,12 +27,13 @@ def produced_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def consumed_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    return M.consumed_rate(read_messages(spark, base_dir))
+    return M.consumed_rate(read_messages(spark, base_dir, columns=("broker_ts",)))
 
 
 def throughput(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    return M.throughput(read_messages(spark, base_dir), _validity(spark, base_dir))
+    return M.throughput(read_messages(spark, base_dir, columns=("broker_ts",)),
+                        _validity(spark, base_dir))
 
 
 def failure_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def event_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dlq_size(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    return M.dlq_size(read_messages(spark, base_dir, (DLQ_TOPIC,)))
+    return M.dlq_size(read_messages(spark, base_dir, (DLQ_TOPIC,), columns=("broker_ts",)))
 
 
 def redelivered_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def counter_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def partition_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    return M.partition_paths(read_messages(spark, base_dir))
+    return M.partition_paths(read_messages(spark, base_dir, columns=("broker_ts",)))
 
 
 def landing_lateness(spark: SparkSession, base_dir: str) -> DataFrame:

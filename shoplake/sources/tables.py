@@ -27,24 +27,33 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def distinct_messages(messages: DataFrame, topics: tuple[str, ...] | None = None) -> DataFrame:
+def distinct_messages(messages: DataFrame, topics: tuple[str, ...] | None = None,
+                      columns: tuple[str, ...] | None = None) -> DataFrame:
     """Broker messages with redelivered copies removed.
 
     A message is identified by (topic, partition, offset) and its copies are
-    identical rows, so keeping any one copy is exact. The topic filter is
-    applied before the de-duplication so that it reaches the scan; the
-    de-duplication hashes on the full message key, which spreads even a hot
-    topic or partition evenly over the shuffle.
+    identical rows, so a plain ``distinct`` over the key and any other
+    columns keeps exactly one row per message. That is planned as a hash
+    aggregation with map-side partial de-duplication; keeping one row per
+    key with ``dropDuplicates`` instead would carry the payload text in an
+    aggregation buffer, which Spark can only run as a sort of the whole log.
+    ``columns`` limits the extra columns to those a job needs, so the scan
+    reads and the shuffle moves nothing else (the payload is the bulk of a
+    message). The topic filter is applied first so that it reaches the scan.
     """
     if topics is not None:
         messages = messages.filter(F.col("topic").isin(list(topics)))
-    return messages.dropDuplicates(list(MESSAGE_KEY))
+    if columns is not None:
+        messages = messages.select(*MESSAGE_KEY, *[c for c in columns if c not in MESSAGE_KEY])
+    return messages.distinct()
 
 
 def read_messages(spark: SparkSession, base_dir: str,
-                  topics: tuple[str, ...] | None = None) -> DataFrame:
-    """Distinct messages of the stored broker log, optionally of some topics."""
-    return distinct_messages(read_table(spark, base_dir, "event_messages"), topics)
+                  topics: tuple[str, ...] | None = None,
+                  columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Distinct messages of the stored broker log, optionally of some topics
+    and with only some columns besides the message key."""
+    return distinct_messages(read_table(spark, base_dir, "event_messages"), topics, columns)
 
 
 def utc_timestamp(col: str | Column) -> Column:
