@@ -305,6 +305,18 @@ def validate_all(messages: DataFrame, as_of: str | Column = "broker_ts") -> Data
                     pick("error_text").alias("error_text"), event_type.alias("event_type")))
 
 
+def rows_where(df: DataFrame, flag: str | Column, columns: list[str | Column]) -> DataFrame:
+    """The given columns of the rows where ``flag`` holds.
+
+    A plain ``filter`` on a validity flag would be pushed below the staged
+    checks with the whole check expression inlined into it, so the checks
+    would run twice; emitting each row as a zero- or one-element array and
+    inlining it keeps the checks in their projections and evaluates them once.
+    """
+    f = F.col(flag) if isinstance(flag, str) else flag
+    return df.select(F.inline(F.when(f, F.array(F.struct(*columns)))))
+
+
 def route(validated: DataFrame) -> DataFrame:
     """Destination topic of each validated message: its own topic or the DLQ."""
     return validated.select(
@@ -334,7 +346,7 @@ def dead_letters(messages: DataFrame, as_of: str | Column = "broker_ts") -> Data
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.filter(~F.col("valid")).drop("valid")
+    return rows_where(out, ~F.col("valid"), [c for c in out.columns if c != "valid"])
 
 
 def fill_defaults(messages: DataFrame) -> DataFrame:
@@ -431,8 +443,8 @@ def serialize_events(messages: DataFrame, as_of: str | Column = "broker_ts") ->
     parts = []
     for c in CONTRACTS:
         v = validate(messages.filter(F.col("topic") == c.topic), c, as_of)
-        parts.append(v.filter("valid").select("topic", "partition", "offset",
-                                              serialize(v, c).alias("line")))
+        parts.append(rows_where(v, "valid", ["topic", "partition", "offset",
+                                             serialize(v, c).alias("line")]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -46,11 +46,17 @@ def _per_second(count: Column, seconds: int) -> Column:
 
 # ---- broker log -------------------------------------------------------------
 
+# Filters on validity are applied to aggregated counts, never to rows: a row
+# filter on ``valid`` would be pushed below the staged contract checks and
+# inline the whole check expression into the scan's filter.
+
 def produced_rate(validity: DataFrame, seconds: int = 60) -> DataFrame:
     """Valid events per second per topic and minute (windows with a valid event)."""
-    return (validity.filter("valid")
+    return (validity
             .groupBy(bucket_start("broker_ts", seconds).alias("window_start"), "topic")
-            .agg(_per_second(F.count(F.lit(1)), seconds).alias("rate")))
+            .agg(F.count_if(F.col("valid")).alias("_n"))
+            .filter(F.col("_n") > 0)
+            .select("window_start", "topic", _per_second(F.col("_n"), seconds).alias("rate")))
 
 
 def consumed_rate(messages: DataFrame, seconds: int = 60) -> DataFrame:
@@ -68,9 +74,9 @@ def throughput(messages: DataFrame, validity: DataFrame, seconds: int = 60) -> D
     """
     consumed = messages.select(bucket_start("broker_ts", seconds).alias("window_start"),
                                F.lit(0).alias("produced"), F.lit(1).alias("consumed"))
-    produced = validity.filter("valid").select(
+    produced = validity.select(
         bucket_start("broker_ts", seconds).alias("window_start"),
-        F.lit(1).alias("produced"), F.lit(0).alias("consumed"))
+        F.col("valid").cast("int").alias("produced"), F.lit(0).alias("consumed"))
     return (consumed.unionByName(produced).groupBy("window_start")
             .agg(_per_second(F.sum("produced"), seconds).alias("produced_per_second"),
                  _per_second(F.sum("consumed"), seconds).alias("consumed_per_second")))
@@ -78,9 +84,12 @@ def throughput(messages: DataFrame, validity: DataFrame, seconds: int = 60) -> D
 
 def failure_rate(validity: DataFrame, seconds: int = 60) -> DataFrame:
     """Rejected events per minute by the type their topic carries."""
-    return (validity.filter(~F.col("valid"))
+    return (validity
             .groupBy(bucket_start("broker_ts", seconds).alias("window_start"), "event_type")
-            .agg((_per_second(F.count(F.lit(1)), seconds) * 60).alias("failures_per_minute")))
+            .agg(F.count_if(~F.col("valid")).alias("_n"))
+            .filter(F.col("_n") > 0)
+            .select("window_start", "event_type",
+                    (_per_second(F.col("_n"), seconds) * 60).alias("failures_per_minute")))
 
 
 def valid_vs_invalid(validity: DataFrame, seconds: int = 60) -> DataFrame:

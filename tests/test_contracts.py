@@ -264,3 +264,15 @@ def test_route_counts_equal_valid_counts(spark, sf_dir):
         assert routed.get(contract.topic, 0) == valid
     total = msgs.count()
     assert sum(routed.values()) == total
+
+
+def test_dead_letters_and_lines_cover_each_message_once(spark, sf_dir):
+    msgs = read_messages(spark, sf_dir, tuple(_SPEC))
+    validity = C.validate_all(msgs)
+    rejected = validity.filter(~F.col("valid")).count()
+    dead = C.dead_letters(msgs)
+    assert dead.count() == rejected
+    assert dead.filter(F.col("topic").isNull() | F.col("error").isNull()).count() == 0
+    lines = C.serialize_events(msgs)
+    assert lines.count() == msgs.count() - rejected
+    assert lines.filter(F.col("line").isNull()).count() == 0
