@@ -52,12 +52,14 @@ REPORTS = {
 
 def daily_export(spark: SparkSession, database: str, export_root: str, run_date: str) -> DataFrame:
     """Repair partitions first, then compute the five reports over all history
-    and save each as ``exports/{report}/{YYYYMMDD}.csv``; returns one row per
-    report with its path and the number of rows written."""
+    and save each as ``exports/{report}/{YYYYMMDD}.csv`` under ``export_root``;
+    returns one row per report with that path (relative to the root) and the
+    number of rows written."""
     lake.repair_partitions(spark, database)
     tables = {t: spark.table(f"{database}.{t}") for t in ("orders_placed", "orders_shipped", "page_views")}
     rows = []
+    root = export_root.rstrip("/")
     for name, build in REPORTS.items():
-        path, n = lake.export_csv(build(tables), export_root, name, run_date)
-        rows.append((name, path, n))
+        path, n = lake.export_csv(build(tables), root, name, run_date)
+        rows.append((name, path[len(root) + 1:], n))
     return spark.createDataFrame(rows, "report string, path string, rows long")

@@ -95,7 +95,10 @@ def suite_results(spark: SparkSession, base_dir: str, day: str = AUDIT_DAY) -> D
     for suite, df in _day_tables(spark, base_dir, day):
         res = Q.evaluate(df, suite, Q.DAY_COLUMNS).drop(*Q.DAY_COLUMNS)
         out = res if out is None else out.unionByName(res)
-    return out
+    # An existence rule looks at the columns, not the values: no counts.
+    is_exists = F.col("expectation_type") == Q.EXISTS
+    return out.withColumns({c: F.when(~is_exists, F.col(c)) for c in
+                            ("element_count", "missing_count", "unexpected_count")})
 
 
 def unexpected_values(spark: SparkSession, base_dir: str, day: str = AUDIT_DAY) -> DataFrame:
@@ -191,7 +194,8 @@ def quality_result_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     summary rows (one per suite and day) reach the driver, to name the files.
     """
     configure(spark)
-    root = run_dir(spark, "quality-results")
+    base = run_dir(spark, "quality-results")
+    root = f"{base}/ge-results"
     for suite in Q.SUITES.values():
         table = read_table(spark, base_dir, suite.name)
         summaries = Q.daily_summaries(table, suite).cache()
@@ -203,6 +207,6 @@ def quality_result_sink(spark: SparkSession, base_dir: str) -> DataFrame:
                 log.warning("quality suite %s failed for %s", suite.name, day)
         summaries.unpersist()
     saved = read_summaries(spark, f"{root}/*/*.json")
-    rel = F.regexp_extract(F.input_file_name(), r"([^/]+/[^/]+\.json)/[^/]+$", 1)
+    rel = F.regexp_extract(F.input_file_name(), r"(ge-results/[^/]+/[^/]+\.json)/[^/]+$", 1)
     return saved.select(rel.alias("path"), "suite", "run_date", "success", "evaluated",
                         "passed", "failed")

@@ -75,6 +75,8 @@ def test_missing_column_fails_alone(spark):
 def test_suite_results_and_values(spark, sf_dir):
     results = J.suite_results(spark, sf_dir).collect()
     assert len(results) == 23
+    assert all(r.element_count is None and r.unexpected_percent is None
+               for r in results if r.expectation_type == Q.EXISTS)
     failed = {(r.suite, r.expectation_type, r.column) for r in results if not r.success
               and r.expectation_type != Q.EXISTS}
     values = J.unexpected_values(spark, sf_dir).collect()
@@ -119,7 +121,7 @@ def test_audits_and_saved_summaries_agree(spark, sf_dir):
     saved = J.quality_result_sink(spark, sf_dir).collect()
     assert len(saved) == len(summary)
     for r in saved:
-        assert r.path == f"{r.suite}/{r.run_date[:10].replace('-', '')}T000000.json"
+        assert r.path == f"ge-results/{r.suite}/{r.run_date[:10].replace('-', '')}T000000.json"
         assert summary[(r.suite, r.run_date)] == tuple(r)[3:]
 
 
