@@ -176,37 +176,38 @@ def value_text(c: Column) -> Column:
 
 
 def unexpected_values(df: DataFrame, suite: Suite, group_by: tuple[str, ...] = (),
-                      limit: int = 20) -> DataFrame:
+                      limit: int = 20) -> DataFrame | None:
     """The most frequent offending values of each failing value-level rule.
 
     Per rule at most ``limit`` values, highest count first, ties by value
-    text; not-null rules list the null value. The offending (rule, value)
-    pairs are counted by a hash aggregation, and the per-rule ranking is a
-    window with a row-number limit, which Spark pre-filters to ``limit`` rows
-    per rule inside each task before shuffling, so a rule with millions of
+    text; not-null rules list the null value. One scan serves all rules:
+    each row emits a (rule, value) pair for every rule it breaks. The pairs
+    are counted by a hash aggregation, and the per-rule ranking is a window
+    with a row-number limit, which Spark pre-filters to ``limit`` rows per
+    rule inside each task before shuffling, so a rule with millions of
     distinct bad values moves only ``limit`` rows per task.
     """
     columns = set(df.columns)
-    parts = []
+    pairs = []
     for exp in suite.expectations:
         if exp.expectation_type == EXISTS or exp.column not in columns:
             continue
         c = F.col(exp.column)
         bad = c.isNull() if exp.expectation_type == NOT_NULL else (c.isNotNull() & _breaks(exp, c))
-        parts.append(df.filter(bad).select(
-            *group_by, F.lit(suite.name).alias("suite"),
-            F.lit(exp.expectation_type).alias("expectation_type"),
-            F.lit(exp.column).alias("column"), value_text(c).alias("value")))
-    if not parts:
+        pairs.append(F.when(bad, F.struct(F.lit(exp.expectation_type).alias("expectation_type"),
+                                          F.lit(exp.column).alias("column"),
+                                          value_text(c).alias("value"))))
+    if not pairs:
         return None
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    rows = df.select(*group_by, F.inline(F.array_compact(F.array(*pairs))))
     rule = [*group_by, "suite", "expectation_type", "column"]
-    counted = rows.groupBy(*rule, "value").agg(F.count(F.lit(1)).alias("count"))
+    counted = (rows.groupBy(*group_by, "expectation_type", "column", "value")
+               .agg(F.count(F.lit(1)).alias("count"))
+               .withColumn("suite", F.lit(suite.name)))
     order = Window.partitionBy(*rule).orderBy(F.col("count").desc(), F.col("value").asc_nulls_first())
     return (counted.withColumn("rank", F.row_number().over(order))
-            .filter(F.col("rank") <= limit))
+            .filter(F.col("rank") <= limit)
+            .select(*rule, "value", "count", "rank"))
 
 
 def summarize(results: DataFrame, run_date: Column, group_by: tuple[str, ...] = ()) -> DataFrame:

@@ -210,3 +210,21 @@ def quality_result_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     rel = F.regexp_extract(F.input_file_name(), r"(ge-results/[^/]+/[^/]+\.json)/[^/]+$", 1)
     return saved.select(rel.alias("path"), "suite", "run_date", "success", "evaluated",
                         "passed", "failed")
+
+
+def audit_lake_day(spark: SparkSession, lake_root: str, table: str, day: str,
+                   results_root: str) -> DataFrame | None:
+    """The audit gate on one landed day of a lake table.
+
+    Only that day's hour folders are listed and read, with the columns the
+    data really has (so a column missing from every line fails its rules
+    instead of reading as nulls). A day without files is skipped with no
+    summary. Raises ``AuditFailed`` after saving a failing summary.
+    """
+    from shoplake.sources import lake
+
+    configure(spark)
+    day_rows = lake.read_day(spark, lake_root, table, day)
+    if day_rows is None:
+        return None
+    return run_gate(spark, day_rows, Q.SUITES[table], day, results_root)

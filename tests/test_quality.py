@@ -131,3 +131,37 @@ def test_load_suite_from_json():
             '"min_value": 0.01, "max_value": 100000}, "meta": {}}]}')
     suite = Q.load_suite(text)
     assert suite.name == "s" and suite.expectations[0].kwargs == {"min_value": 0.01, "max_value": 100000}
+
+
+def test_gate_on_landed_day(spark, sf_dir, scratch):
+    from shoplake.sources import lake
+    root = os.path.join(scratch, "audit-lake")
+    orders = read_table(spark, sf_dir, "orders_placed")
+    lake.write_lake_table(orders, root, "orders_placed")
+    results = os.path.join(scratch, "audit-lake-results")
+    expected = J.suite_summary(spark, sf_dir).filter(
+        "suite = 'orders_placed' AND run_date = '2026-03-04T00:00:00+00:00'").collect()[0]
+    try:
+        saved = J.audit_lake_day(spark, root, "orders_placed", "2026-03-04", results)
+        got = saved.collect()[0]
+    except J.AuditFailed as failure:
+        got = J.read_summaries(spark, failure.path).collect()[0]
+    assert tuple(got) == tuple(expected)
+    assert J.audit_lake_day(spark, root, "orders_placed", "2026-02-01", results) is None
+
+
+def test_gate_on_day_missing_a_column(spark, scratch):
+    from shoplake.sources import lake
+    root = os.path.join(scratch, "audit-lake-views")
+    # Made-up page views whose lines never carry a session id.
+    views = spark.createDataFrame(
+        [("page_view", "cust_1", "prod_1", "/products/prod_1", "mobile", "2026-03-04T01:00:00",
+          "2026", "03", "04", "01")],
+        "event_type string, customer_id string, product_id string, page_url string, "
+        "device_type string, timestamp string, year string, month string, day string, hour string")
+    views.write.partitionBy("year", "month", "day", "hour").json(f"{root}/topic=page.views")
+    with pytest.raises(J.AuditFailed) as info:
+        J.audit_lake_day(spark, root, "page_views", "2026-03-04", os.path.join(scratch, "mv-res"))
+    saved = J.read_summaries(spark, info.value.path).collect()[0]
+    assert (saved.evaluated, saved.failed) == (7, 2)
+    assert lake.read_day(spark, root, "page_views", "2026-03-04").columns[-4:] == ["year", "month", "day", "hour"]
