@@ -274,35 +274,44 @@ def validate_topic(messages: DataFrame, contract: Contract,
     return out.select("partition", "offset", "valid", "errors", *contract.names)
 
 
+def by_topic(per_topic: dict[str, Column]) -> Column:
+    """One expression choosing, per row, the entry of the row's topic."""
+    expr = None
+    for topic, value in per_topic.items():
+        is_topic = F.col("topic") == topic
+        expr = F.when(is_topic, value) if expr is None else expr.when(is_topic, value)
+    return expr
+
+
+def checked_events(messages: DataFrame, as_of: str | Column = "broker_ts") -> DataFrame:
+    """Messages of the three event topics with every check of their own
+    topic's contract added (see ``add_checks``), parsed and checked once."""
+    as_of_col = F.col(as_of) if isinstance(as_of, str) else as_of
+    id_parts = [F.col("topic"), F.col("partition"), F.col("offset")]
+    return add_checks(prepare(messages.filter(F.col("topic").isin(*BY_TOPIC))), CONTRACTS,
+                      as_of_col, id_parts, by_topic=True)
+
+
+def topic_event_type() -> Column:
+    """The event type each event topic carries."""
+    return by_topic({c.topic: F.lit(c.event_type) for c in CONTRACTS})
+
+
 def validate_all(messages: DataFrame, as_of: str | Column = "broker_ts") -> DataFrame:
     """Validity of every message of the three event topics, by its topic's contract.
 
-    One projection over the union; each row is checked by the contract of its
-    own topic, so the messages are read and parsed once. Returns
+    One projection over all three topics; each row is checked by the contract
+    of its own topic, so the messages are read and parsed once. Returns
     ``topic, partition, offset, broker_ts, valid, errors, error_text, event_type``
     where ``event_type`` is the type the topic carries.
     """
-    as_of_col = F.col(as_of) if isinstance(as_of, str) else as_of
-    id_parts = [F.col("topic"), F.col("partition"), F.col("offset")]
-    per_topic = {c.topic: validation_columns(c) for c in CONTRACTS}
-
-    def pick(name: str) -> Column:
-        expr = None
-        for topic, cols in per_topic.items():
-            expr = (F.when(F.col("topic") == topic, cols[name]) if expr is None
-                    else expr.when(F.col("topic") == topic, cols[name]))
-        return expr
-
-    event_type = None
-    for c in CONTRACTS:
-        event_type = (F.when(F.col("topic") == c.topic, F.lit(c.event_type)) if event_type is None
-                      else event_type.when(F.col("topic") == c.topic, F.lit(c.event_type)))
-    checked = add_checks(prepare(messages.filter(F.col("topic").isin(*BY_TOPIC))), CONTRACTS,
-                         as_of_col, id_parts, by_topic=True)
-    return (checked
-            .select("topic", "partition", "offset", "broker_ts",
-                    pick("valid").alias("valid"), pick("errors").alias("errors"),
-                    pick("error_text").alias("error_text"), event_type.alias("event_type")))
+    checked = checked_events(messages, as_of)
+    cols = {c.topic: validation_columns(c) for c in CONTRACTS}
+    return checked.select(
+        "topic", "partition", "offset", "broker_ts",
+        *[by_topic({t: v[n] for t, v in cols.items()}).alias(n)
+          for n in ("valid", "errors", "error_text")],
+        topic_event_type().alias("event_type"))
 
 
 def rows_where(df: DataFrame, flag: str | Column, columns: list[str | Column]) -> DataFrame:
@@ -329,24 +338,17 @@ def dead_letters(messages: DataFrame, as_of: str | Column = "broker_ts") -> Data
 
     ``event_type`` is the type the topic carries, whatever the payload claims;
     ``failed_fields`` are the sorted failed field names; ``error`` names every
-    failed field with a reason; the original payload is kept.
+    failed field with a reason; the original payload is kept. One pass: each
+    message is parsed once and checked by its own topic's contract.
     """
-    as_of_col = F.col(as_of) if isinstance(as_of, str) else as_of
-    id_parts = [F.col("topic"), F.col("partition"), F.col("offset")]
-    parts = []
-    for c in CONTRACTS:
-        cols = validation_columns(c)
-        checked = add_checks(prepare(messages.filter(F.col("topic") == c.topic)), (c,),
-                             as_of_col, id_parts)
-        parts.append(checked
-                     .select("topic", "partition", "offset", F.lit(c.event_type).alias("event_type"),
-                             cols["valid"].alias("valid"),
-                             cols["errors"].alias("failed_fields"),
-                             cols["error_text"].alias("error"), F.col("value").alias("payload")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return rows_where(out, ~F.col("valid"), [c for c in out.columns if c != "valid"])
+    checked = checked_events(messages, as_of)
+    cols = {c.topic: validation_columns(c) for c in CONTRACTS}
+    valid = by_topic({t: v["valid"] for t, v in cols.items()})
+    return rows_where(checked, ~valid, [
+        "topic", "partition", "offset", topic_event_type().alias("event_type"),
+        by_topic({t: v["errors"] for t, v in cols.items()}).alias("failed_fields"),
+        by_topic({t: v["error_text"] for t, v in cols.items()}).alias("error"),
+        F.col("value").alias("payload")])
 
 
 def fill_defaults(messages: DataFrame) -> DataFrame:
@@ -356,10 +358,7 @@ def fill_defaults(messages: DataFrame) -> DataFrame:
     text when present, else ``broker_ts`` as ISO text with microseconds;
     ``order_id`` is filled for orders only.
     """
-    topic_type = None
-    for c in CONTRACTS:
-        topic_type = (F.when(F.col("topic") == c.topic, F.lit(c.event_type)) if topic_type is None
-                      else topic_type.when(F.col("topic") == c.topic, F.lit(c.event_type)))
+    topic_type = topic_event_type()
     is_order = F.col("topic") == F.lit(ORDER_PLACED.topic)
 
     def text_of(name: str) -> Column:
@@ -438,17 +437,23 @@ def serialize(validated: DataFrame, contract: Contract) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def event_line(contract: Contract, extra: list[Column] | None = None) -> Column:
+    """The valid event of ``contract`` as one JSON line (fields in contract
+    order, date-times as naive UTC text with microseconds), over the columns
+    ``add_checks`` adds; ``extra`` fields follow the contract fields."""
+    cols = validation_columns(contract)
+    fields = [(P.micros_text(cols[f.name]) if f.kind == "datetime" else cols[f.name]).alias(f.name)
+              for f in contract.fields]
+    return F.to_json(F.struct(*fields, *(extra or [])), {"ignoreNullFields": "false"})
+
+
 def serialize_events(messages: DataFrame, as_of: str | Column = "broker_ts") -> DataFrame:
-    """``topic, partition, offset, line`` for every valid event of the three topics."""
-    parts = []
-    for c in CONTRACTS:
-        v = validate(messages.filter(F.col("topic") == c.topic), c, as_of)
-        parts.append(rows_where(v, "valid", ["topic", "partition", "offset",
-                                             serialize(v, c).alias("line")]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """``topic, partition, offset, line`` for every valid event of the three
+    topics, in one pass over the messages."""
+    checked = checked_events(messages, as_of)
+    valid = by_topic({c.topic: validation_columns(c)["valid"] for c in CONTRACTS})
+    line = by_topic({c.topic: event_line(c) for c in CONTRACTS})
+    return rows_where(checked, valid, ["topic", "partition", "offset", line.alias("line")])
 
 
 SOURCE_FIELDS = ("source_topic", "source_partition", "source_offset")
@@ -464,27 +469,19 @@ def routed_lines(messages: DataFrame, as_of: str | Column = "broker_ts") -> Data
     line can be traced to its message. One projection: each payload is parsed
     once and checked by its own topic's contract. Works on streams.
     """
-    as_of_col = F.col(as_of) if isinstance(as_of, str) else as_of
-    id_parts = [F.col("topic"), F.col("partition"), F.col("offset")]
-    per_topic = {c.topic: (c, validation_columns(c)) for c in CONTRACTS}
+    checked = checked_events(messages, as_of)
     src = [F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"),
            F.col("offset").alias("source_offset")]
-    valid = line = None
-    for topic, (c, cols) in per_topic.items():
-        fields = [(P.micros_text(cols[f.name]) if f.kind == "datetime" else cols[f.name]).alias(f.name)
-                  for f in c.fields]
-        event = F.to_json(F.struct(*fields, *src), {"ignoreNullFields": "false"})
+    lines, valid = {}, {}
+    for c in CONTRACTS:
+        cols = validation_columns(c)
         dead = F.to_json(F.struct(F.lit(c.event_type).alias("event_type"),
                                   cols["error_text"].alias("error"),
                                   cols["errors"].alias("failed_fields"),
                                   F.col("value").alias("payload"), *src))
-        this_line = F.when(cols["valid"], event).otherwise(dead)
-        is_topic = F.col("topic") == topic
-        valid = F.when(is_topic, cols["valid"]) if valid is None else valid.when(is_topic, cols["valid"])
-        line = F.when(is_topic, this_line) if line is None else line.when(is_topic, this_line)
-    checked = add_checks(prepare(messages.filter(F.col("topic").isin(*BY_TOPIC))), CONTRACTS,
-                         as_of_col, id_parts, by_topic=True)
-    return (checked
-            .select("topic", "partition", "offset", "broker_ts",
-                    F.when(valid, F.col("topic")).otherwise(F.lit(DLQ_TOPIC)).alias("destination"),
-                    line.alias("line")))
+        lines[c.topic] = F.when(cols["valid"], event_line(c, src)).otherwise(dead)
+        valid[c.topic] = cols["valid"]
+    ok = by_topic(valid)
+    return checked.select("topic", "partition", "offset", "broker_ts",
+                          F.when(ok, F.col("topic")).otherwise(F.lit(DLQ_TOPIC)).alias("destination"),
+                          by_topic(lines).alias("line"))
