@@ -381,9 +381,6 @@ def fill_defaults(messages: DataFrame) -> DataFrame:
                     .alias("order_id")))
 
 
-COERCE_STATES = ("absent", "null", "ok", "bad")
-
-
 def coerce_fields(messages: DataFrame, contract: Contract = ORDER_PLACED) -> DataFrame:
     """One row per message and declared field: its state and coerced value.
 
@@ -427,16 +424,6 @@ def normalize_price(messages: DataFrame) -> DataFrame:
                     P.round_half_even_2(F.col("price_in")).alias("price")))
 
 
-def serialize(validated: DataFrame, contract: Contract) -> Column:
-    """One line of JSON per valid event: the contract's fields in order, with
-    date-times as naive UTC ISO text with microseconds."""
-    fields = []
-    for f in contract.fields:
-        c = F.col(f.name)
-        fields.append((P.micros_text(c) if f.kind == "datetime" else c).alias(f.name))
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-
-
 def event_line(contract: Contract, extra: list[Column] | None = None) -> Column:
     """The valid event of ``contract`` as one JSON line (fields in contract
     order, date-times as naive UTC text with microseconds), over the columns
@@ -456,9 +443,6 @@ def serialize_events(messages: DataFrame, as_of: str | Column = "broker_ts") ->
     return rows_where(checked, valid, ["topic", "partition", "offset", line.alias("line")])
 
 
-SOURCE_FIELDS = ("source_topic", "source_partition", "source_offset")
-
-
 def routed_lines(messages: DataFrame, as_of: str | Column = "broker_ts") -> DataFrame:
     """Each message of the three event topics as the line it lands as.
 
