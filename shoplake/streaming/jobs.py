@@ -54,13 +54,22 @@ def _start(df: DataFrame, checkpoint: str, *, fmt: str | None = None, path: str
     return w.format(fmt).start(path)
 
 
+def _clustered(rows: DataFrame) -> DataFrame:
+    """Range-partition a batch on (topic, hour folder, partition, offset) so
+    each task writes a contiguous run of folders: a batch makes about one file
+    per task plus one per folder, while a hot hour is still split by offset."""
+    return (rows.repartitionByRange("topic", *PARTITIONS, "partition", "offset")
+            .select("value", "topic", *PARTITIONS))
+
+
 def start_ingest(messages: DataFrame, root: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Land every distinct message payload verbatim under its topic and the
     UTC hour of its arrival; null payloads land nothing. No event-time
     watermark decides where a row lands: late events land in arrival order."""
     _state_store(messages.sparkSession)
-    rows = (distinct_stream(messages).filter(F.col("value").isNotNull())
-            .select("value", "topic", *[c.alias(n) for n, c in hour_partitions("broker_ts").items()]))
+    rows = _clustered(distinct_stream(messages).filter(F.col("value").isNotNull())
+                      .select("value", "topic", "partition", "offset",
+                              *[c.alias(n) for n, c in hour_partitions("broker_ts").items()]))
     return _start(rows, checkpoint, fmt="text", path=root, partition_by=("topic", *PARTITIONS),
                   name="ingest", **trigger)
 
@@ -71,8 +80,9 @@ def start_validate(messages: DataFrame, root: str, checkpoint: str, **trigger) -
     records under the DLQ topic, all in one exactly-once file sink."""
     _state_store(messages.sparkSession)
     lines = C.routed_lines(distinct_stream(messages))
-    rows = lines.select(F.col("line").alias("value"), F.col("destination").alias("topic"),
-                        *[c.alias(n) for n, c in hour_partitions("broker_ts").items()])
+    rows = _clustered(lines.select(F.col("line").alias("value"), F.col("destination").alias("topic"),
+                                   "partition", "offset",
+                                   *[c.alias(n) for n, c in hour_partitions("broker_ts").items()]))
     return _start(rows, checkpoint, fmt="text", path=root, partition_by=("topic", *PARTITIONS),
                   name="validate", **trigger)
 
