@@ -276,3 +276,112 @@ def test_dead_letters_and_lines_cover_each_message_once(spark, sf_dir):
     lines = C.serialize_events(msgs)
     assert lines.count() == msgs.count() - rejected
     assert lines.filter(F.col("line").isNull()).count() == 0
+
+
+def _py_field_state(obj, field):
+    if not isinstance(obj, dict) or field.name not in obj:
+        return "absent", None
+    v = obj[field.name]
+    if v is None:
+        return "null", None
+    if field.kind == "text":
+        return ("ok", v) if isinstance(v, str) else ("bad", None)
+    if field.kind == "count":
+        n = None
+        if isinstance(v, bool):
+            n = None
+        elif isinstance(v, int):
+            n = v
+        elif isinstance(v, float) and math.isfinite(v) and v.is_integer():
+            n = int(v)
+        elif isinstance(v, str) and re.fullmatch(r"-?[0-9]+", v):
+            n = int(v)
+        ok = n is not None and -2**31 <= n < 2**31
+        return ("ok", str(n)) if ok else ("bad", None)
+    if field.kind == "price":
+        x = None
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            x = float(v)
+        elif isinstance(v, str) and "_" not in v:
+            try:
+                x = float(v)
+            except ValueError:
+                x = None
+        if x is None:
+            return "bad", None
+        text = "NaN" if math.isnan(x) else ("Infinity" if x == math.inf else
+                                            "-Infinity" if x == -math.inf else repr(x))
+        return "ok", text
+    t = _py_datetime(v)
+    return ("ok", t.strftime("%Y-%m-%d %H:%M:%S.%f")) if t is not None else ("bad", None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_coerce_fields_matches_brute_force(spark, data_root, folder):
+    msgs = read_messages(spark, os.path.join(data_root, folder), ("orders.placed",))
+    got = {(r.partition, r.offset, r.field): (r.state, r.value)
+           for r in C.coerce_fields(msgs).collect()}
+    want = {}
+    for r in msgs.collect():
+        try:
+            obj = json.loads(r.value) if r.value is not None else None
+        except ValueError:
+            obj = None
+        for f in C.ORDER_PLACED.fields:
+            want[(r.partition, r.offset, f.name)] = _py_field_state(obj, f)
+    assert got.keys() == want.keys()
+    diff = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
+    assert not diff, diff[:5]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_price_rounding_matches_python(spark, data_root, folder):
+    msgs = read_messages(spark, os.path.join(data_root, folder), ("orders.placed",))
+    got = {(r.partition, r.offset): (r.price_in, r.price) for r in C.normalize_price(msgs).collect()}
+    want = {}
+    for r in msgs.collect():
+        try:
+            obj = json.loads(r.value) if r.value is not None else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            continue
+        state, text = _py_field_state(obj, C.ORDER_PLACED.field("price"))
+        if state != "ok":
+            continue
+        x = float(obj["price"])
+        if math.isfinite(x) and x > 0:
+            want[(r.partition, r.offset)] = (x, round(x, 2))
+    assert got == want
+
+
+def test_fill_defaults_matches_brute_force(spark, sf_dir):
+    msgs = read_messages(spark, sf_dir, tuple(_SPEC))
+    got = {(r.topic, r.partition, r.offset): r for r in C.fill_defaults(msgs).collect()}
+    seen_ids = set()
+    count = 0
+    for r in msgs.collect():
+        try:
+            obj = json.loads(r.value) if r.value is not None else None
+        except ValueError:
+            obj = None
+        key = (r.topic, r.partition, r.offset)
+        if not isinstance(obj, dict):
+            assert key not in got
+            continue
+        count += 1
+        g = got[key]
+        assert g.event_type_filled == ("event_type" not in obj)
+        assert g.timestamp_filled == ("timestamp" not in obj)
+        is_order = r.topic == "orders.placed"
+        assert g.order_id_filled == (is_order and "order_id" not in obj)
+        if not g.timestamp_filled and isinstance(obj["timestamp"], str):
+            assert g.timestamp == obj["timestamp"]
+        if g.order_id_filled:
+            assert g.order_id not in seen_ids
+            seen_ids.add(g.order_id)
+        elif is_order and isinstance(obj.get("order_id"), str):
+            assert g.order_id == obj["order_id"]
+        if not is_order:
+            assert g.order_id is None
+    assert count == len(got)
