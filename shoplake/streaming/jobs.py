@@ -42,8 +42,9 @@ def distinct_stream(messages: DataFrame, window: str = DEFAULT_DEDUP_WINDOW) ->
 def _start(df: DataFrame, checkpoint: str, *, fmt: str | None = None, path: str | None = None,
            partition_by: tuple[str, ...] = (), mode: str = "append", foreach_batch=None,
            available_now: bool = False, interval: str = "30 seconds",
-           name: str | None = None) -> StreamingQuery:
-    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+           name: str | None = None, max_records_per_file: int = 1_000_000) -> StreamingQuery:
+    w = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+         .option("maxRecordsPerFile", max_records_per_file))
     if name:
         w = w.queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)

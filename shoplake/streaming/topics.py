@@ -18,18 +18,29 @@ MESSAGE_SCHEMA = "topic string, partition int, offset long, broker_ts timestamp,
 
 def topic_source(spark: SparkSession, topics: tuple[str, ...] = ALL_TOPICS, *,
                  kafka: dict[str, str] | None = None, path: str | None = None,
-                 file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                 file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                 min_records_per_batch: int | None = None,
+                 max_batch_delay: str | None = None) -> DataFrame:
     """A stream of ``topic, partition, offset, broker_ts, value`` rows.
 
     ``kafka`` holds connector options (at least ``kafka.bootstrap.servers``);
     otherwise ``path`` is a folder of Parquet message files (``file_glob``
     picks files by name). Payload bytes are decoded as UTF-8.
+
+    Size-or-time batching: with a broker, a micro-batch waits until
+    ``min_records_per_batch`` records are available or ``max_batch_delay``
+    has passed (the pipeline's "500 records or 30 seconds"); raise both at
+    scale to avoid small files.
     """
     if kafka:
-        raw = (spark.readStream.format("kafka")
-               .option("subscribe", ",".join(topics))
-               .option("startingOffsets", "earliest")
-               .options(**kafka).load())
+        reader = (spark.readStream.format("kafka")
+                  .option("subscribe", ",".join(topics))
+                  .option("startingOffsets", "earliest"))
+        if min_records_per_batch:
+            reader = reader.option("minOffsetsPerTrigger", min_records_per_batch)
+        if max_batch_delay:
+            reader = reader.option("maxTriggerDelay", max_batch_delay)
+        raw = reader.options(**kafka).load()
         return raw.select("topic", "partition", "offset", F.col("timestamp").alias("broker_ts"),
                           F.col("value").cast("string").alias("value"))
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
