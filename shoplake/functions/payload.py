@@ -147,3 +147,14 @@ def name_based_id(*parts: Column) -> Column:
     return F.concat(F.substring(h, 1, 8), F.lit("-"), F.substring(h, 9, 4), F.lit("-3"),
                     F.substring(h, 14, 3), F.lit("-"), variant_nibble, F.substring(h, 18, 3),
                     F.lit("-"), F.substring(h, 21, 12))
+
+
+def kept(pairs: list[tuple[Column, Column]]) -> Column:
+    """The values whose flag holds, in the given order, as one array.
+
+    Built as a concatenation of zero- or one-element arrays, which stays in
+    generated code; ``array_compact`` and ``array_sort`` are lambda functions
+    and would drop the whole projection to row-by-row interpretation.
+    """
+    return F.concat(*[F.when(flag, F.array(value)).otherwise(F.array_repeat(value, 0))
+                      for flag, value in pairs])

@@ -217,15 +217,13 @@ def add_checks(prepared: DataFrame, contracts: tuple[Contract, ...], as_of: Colu
                 ok, value, reason, filled = (F.when(mine, x) for x in (ok, value, reason, filled))
             fields += [ok.alias(_p(c, f.name + "_ok")), value.alias(_p(c, f.name + "_value")),
                        reason.alias(_p(c, f.name + "_reason")), filled.alias(_p(c, f.name + "_filled"))]
-        names = F.array_compact(F.array(*[F.when(~F.col(_p(c, f.name + "_ok")), F.lit(f.name))
-                                          for f in c.fields]))
-        errors = F.when(P.is_object(F.col("_payload")), F.array_sort(names)).otherwise(
-            F.array(F.lit("value")))
+        by_name = sorted(c.fields, key=lambda f: f.name)
+        names = P.kept([(~F.col(_p(c, f.name + "_ok")), F.lit(f.name)) for f in by_name])
+        errors = F.when(P.is_object(F.col("_payload")), names).otherwise(F.array(F.lit("value")))
         failed.append(errors.alias(_p(c, "errors")))
-        reasons = F.array_compact(F.array(*[
-            F.when(~F.col(_p(c, f.name + "_ok")),
-                   F.concat(F.lit(f.name + ": "), F.col(_p(c, f.name + "_reason"))))
-            for f in sorted(c.fields, key=lambda f: f.name)]))
+        reasons = P.kept([(~F.col(_p(c, f.name + "_ok")),
+                           F.concat(F.lit(f.name + ": "), F.col(_p(c, f.name + "_reason"))))
+                          for f in by_name])
         reasons = F.when(P.is_object(F.col("_payload")), reasons).otherwise(
             F.array(F.lit("value: not a JSON object")))
         count = F.size(reasons)

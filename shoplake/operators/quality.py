@@ -21,6 +21,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions.payload import kept
+
 EXISTS = "expect_column_to_exist"
 NOT_NULL = "expect_column_values_to_not_be_null"
 BETWEEN = "expect_column_values_to_be_between"
@@ -194,12 +196,12 @@ def unexpected_values(df: DataFrame, suite: Suite, group_by: tuple[str, ...] = (
             continue
         c = F.col(exp.column)
         bad = c.isNull() if exp.expectation_type == NOT_NULL else (c.isNotNull() & _breaks(exp, c))
-        pairs.append(F.when(bad, F.struct(F.lit(exp.expectation_type).alias("expectation_type"),
-                                          F.lit(exp.column).alias("column"),
-                                          value_text(c).alias("value"))))
+        pairs.append((bad, F.struct(F.lit(exp.expectation_type).alias("expectation_type"),
+                                    F.lit(exp.column).alias("column"),
+                                    value_text(c).alias("value"))))
     if not pairs:
         return None
-    rows = df.select(*group_by, F.inline(F.array_compact(F.array(*pairs))))
+    rows = df.select(*group_by, F.inline(kept(pairs)))
     rule = [*group_by, "suite", "expectation_type", "column"]
     counted = (rows.groupBy(*group_by, "expectation_type", "column", "value")
                .agg(F.count(F.lit(1)).alias("count"))
