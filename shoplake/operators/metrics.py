@@ -364,3 +364,25 @@ def landing_lateness(tables: dict[str, DataFrame]) -> DataFrame:
                  F.count_if(F.col("_event").isNull()).alias("unparsed"),
                  F.count_if(late).alias("late_rows"),
                  F.max(F.when(late, delay)).alias("max_delay_seconds")))
+
+
+# ---- dead-letter table ------------------------------------------------------------
+
+DLQ_ITEM = r"; ([a-z_]+): ([^;]*)"
+
+
+def dlq_reasons(dead_letters: DataFrame) -> DataFrame:
+    """Dead-letter records per event type, failed field and reason.
+
+    Each stored error reads ``N validation errors for TYPE; field: reason;
+    ...``; every ``field: reason`` item counts once for its record (the
+    echoed ``input`` item is the rejected payload, not a field). Redelivered
+    copies count, as stored.
+    """
+    fields = F.regexp_extract_all("error", F.lit(DLQ_ITEM), 1)
+    reasons = F.regexp_extract_all("error", F.lit(DLQ_ITEM), 2)
+    items = dead_letters.select(
+        "event_type", F.inline(F.arrays_zip(fields.alias("field"), reasons.alias("reason"))))
+    return (items.filter(F.col("field") != "input")
+            .groupBy("event_type", "field", "reason")
+            .agg(F.count(F.lit(1)).alias("records")))

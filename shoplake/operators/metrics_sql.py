@@ -114,9 +114,13 @@ SELECT split_part(object_key, '/', 1) AS topic,
 FROM k GROUP BY 1, 2, 3, 4, 5
 """
 
-WRITE_LATENCY_EXACT_RANKS_SQL = """
-SELECT topic, count(*) AS writes,
-       quantile_disc(seconds, 0.5) AS p50, quantile_disc(seconds, 0.95) AS p95,
-       quantile_disc(seconds, 0.99) AS p99
-FROM lake_writes WHERE seconds IS NOT NULL GROUP BY topic
+DLQ_REASONS_SQL = r"""
+WITH items AS (
+  SELECT event_type,
+         unnest(regexp_extract_all(error, '; ([a-z_]+): ([^;]*)', 1)) AS field,
+         unnest(regexp_extract_all(error, '; ([a-z_]+): ([^;]*)', 2)) AS reason
+  FROM dead_letters)
+SELECT event_type, field, reason, count(*) AS records
+FROM items WHERE field <> 'input'
+GROUP BY 1, 2, 3
 """

@@ -130,3 +130,7 @@ def health_status(spark: SparkSession, base_dir: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return M.label_health(out)
+
+
+def dlq_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.dlq_reasons(_table(spark, base_dir, "dead_letters"))

@@ -27,6 +27,7 @@ SQL_CASES = [
     (J.counter_rate, S.COUNTER_RATE_SQL),
     (J.partition_paths, S.PARTITION_PATHS_SQL),
     (J.lake_inventory, S.LAKE_INVENTORY_SQL),
+    (J.dlq_reasons, S.DLQ_REASONS_SQL),
 ]
 
 
@@ -128,3 +129,15 @@ def test_landing_lateness_counts_rows(spark, sf_dir):
     for name in ("orders_placed", "orders_shipped", "page_views"):
         assert sum(r.rows for r in out if r.table_name == name) == read_table(spark, sf_dir, name).count()
     assert all((r.late_rows == 0) == (r.max_delay_seconds is None) for r in out)
+
+
+def test_dlq_reasons_example(spark):
+    # Made-up dead-letter records, one with an echoed input item.
+    rows = [("order_placed", "2 validation errors for order_placed; price: must be greater than 0; "
+                             "category: not an allowed value"),
+            ("order_placed", "1 validation error for order_placed; price: must be greater than 0; "
+                             'input: {"note": "x"}'),
+            (None, None)]
+    df = spark.createDataFrame(rows, "event_type string, error string")
+    got = {(r.field, r.reason): r.records for r in M.dlq_reasons(df).collect()}
+    assert got == {("price", "must be greater than 0"): 2, ("category", "not an allowed value"): 1}
