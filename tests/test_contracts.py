@@ -22,6 +22,7 @@ AS_OF = dt.datetime(2026, 3, 4, 12, 0, 0)
 
 
 def _run(spark, topic, payloads, as_of=AS_OF):
+    """Made-up broker messages around the given payloads."""
     rows = [(topic, 0, i, as_of, p if isinstance(p, str) or p is None else json.dumps(p))
             for i, p in enumerate(payloads)]
     df = spark.createDataFrame(rows, "topic string, partition int, offset long, "
@@ -73,6 +74,7 @@ def test_order_cases(spark):
 
 
 def test_order_edge_cases(spark):
+    # Made-up payloads for the test; some are deliberately broken JSON.
     payloads = [order(quantity=100), order(quantity="2"), order(quantity=2.0),
                 order(quantity=2.5), order(customer_id=5), order(price=2.675),
                 order(price=0.125), order(price=0.004), order(price=100000.01),
