@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from support import assert_same, duck
 from shoplake.operators import metrics as M
 from shoplake.operators import metrics_sql as S
 from shoplake.plans import metrics as J

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same, duck
+from support import assert_same, duck
 from shoplake.operators import quality as Q
 from shoplake.operators import quality_sql as S
 from shoplake.plans import quality as J

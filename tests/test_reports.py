@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from support import assert_same, duck
 from shoplake.operators import reports, reports_sql
 from shoplake.plans import reports as jobs
 
