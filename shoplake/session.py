@@ -27,6 +27,15 @@ SCALE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Settings replaced only while they still hold Spark's default. The contract
+# checks generate large methods; HotSpot does not JIT-compile methods above
+# 8000 bytes of bytecode, so whole-stage code that large would run
+# interpreted. At 8000 Spark falls back to per-operator code for just those
+# stages, which measured 2x faster on validation and changes nothing else.
+TUNED_DEFAULTS = {
+    "spark.sql.codegen.hugeMethodLimit": ("65535", "8000"),
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the library's expressions assume."""
@@ -36,6 +45,9 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in SCALE_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    for key, (default, tuned) in TUNED_DEFAULTS.items():
+        if spark.conf.get(key, default) == default:
+            spark.conf.set(key, tuned)
     return spark
 
 
@@ -46,7 +58,8 @@ def build_session(app_name: str = "shoplake", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
-    for key, value in {**REQUIRED_CONF, **SCALE_CONF, **(extra or {})}.items():
+    tuned = {k: v for k, (_, v) in TUNED_DEFAULTS.items()}
+    for key, value in {**REQUIRED_CONF, **SCALE_CONF, **tuned, **(extra or {})}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
 
