@@ -63,21 +63,28 @@ def _is_number(t: Column) -> Column:
     return t.isin(*_INTEGRAL_TYPES, *_FLOAT_TYPES) | t.startswith("DECIMAL")
 
 
-def as_text(v: Column) -> tuple[Column, Column]:
-    """(ok, value) for a field that must be a JSON string."""
-    ok = F.coalesce(variant_type(v) == F.lit("STRING"), F.lit(False))
-    return ok, F.when(ok, F.try_variant_get(v, "$", "string"))
+def as_text(v: Column, t: Column | None = None, text: Column | None = None) -> tuple[Column, Column]:
+    """(ok, value) for a field that must be a JSON string.
+
+    ``t`` and ``text`` may carry the variant's type name and text, computed
+    once per field beforehand; otherwise they are derived here.
+    """
+    t = variant_type(v) if t is None else t
+    text = F.try_variant_get(v, "$", "string") if text is None else text
+    ok = F.coalesce(t == F.lit("STRING"), F.lit(False))
+    return ok, F.when(ok, text)
 
 
-def as_whole_number(v: Column) -> tuple[Column, Column]:
+def as_whole_number(v: Column, t: Column | None = None,
+                    text: Column | None = None) -> tuple[Column, Column]:
     """(ok, value) for an integer field.
 
     Accepted: a JSON integer, a number with a zero fraction (``2.0``) and text
     of digits (``"2"``); rejected: a fraction (``2.5``), other text, and values
     outside the 32-bit range.
     """
-    t = variant_type(v)
-    text = F.try_variant_get(v, "$", "string")
+    t = variant_type(v) if t is None else t
+    text = F.try_variant_get(v, "$", "string") if text is None else text
     dec = F.try_variant_get(v, "$", "decimal(38,18)")
     dbl = F.try_variant_get(v, "$", "double")
     number = (
@@ -91,12 +98,14 @@ def as_whole_number(v: Column) -> tuple[Column, Column]:
     return F.coalesce(value.isNotNull(), F.lit(False)), value
 
 
-def as_number(v: Column) -> tuple[Column, Column]:
+def as_number(v: Column, t: Column | None = None,
+              text: Column | None = None) -> tuple[Column, Column]:
     """(ok, value) for a floating field: any JSON number, NaN and infinities
     included, or numeric text."""
-    t = variant_type(v)
+    t = variant_type(v) if t is None else t
+    text = F.try_variant_get(v, "$", "string") if text is None else text
     number = (F.when(_is_number(t), F.try_variant_get(v, "$", "double"))
-              .when(t == F.lit("STRING"), F.try_variant_get(v, "$", "string").try_cast("double")))
+              .when(t == F.lit("STRING"), text.try_cast("double")))
     return F.coalesce(number.isNotNull(), F.lit(False)), number
 
 
@@ -106,9 +115,10 @@ def parse_datetime(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATETIME), F.try_to_timestamp(text))
 
 
-def as_datetime(v: Column) -> tuple[Column, Column]:
+def as_datetime(v: Column, t: Column | None = None,
+                text: Column | None = None) -> tuple[Column, Column]:
     """(ok, value) for a date-time field, which must be ISO text."""
-    is_text, text = as_text(v)
+    is_text, text = as_text(v, t, text)
     value = F.when(is_text, parse_datetime(text))
     return F.coalesce(value.isNotNull(), F.lit(False)), value
 

@@ -103,14 +103,15 @@ BY_TOPIC = {c.topic: c for c in CONTRACTS}
 BY_TABLE = {c.table: c for c in CONTRACTS}
 
 
-def _coerce(field: Field, v: Column) -> tuple[Column, Column]:
+def _coerce(field: Field, v: Column, t: Column | None = None,
+            text: Column | None = None) -> tuple[Column, Column]:
     if field.kind == "text":
-        return P.as_text(v)
+        return P.as_text(v, t, text)
     if field.kind == "count":
-        return P.as_whole_number(v)
+        return P.as_whole_number(v, t, text)
     if field.kind == "price":
-        return P.as_number(v)
-    return P.as_datetime(v)
+        return P.as_number(v, t, text)
+    return P.as_datetime(v, t, text)
 
 
 ALL_FIELDS = tuple(dict.fromkeys(f.name for c in CONTRACTS for f in c.fields))
@@ -130,18 +131,22 @@ def prepare(messages: DataFrame) -> DataFrame:
 
 
 def _coerced(prepared: DataFrame, contracts: tuple[Contract, ...]) -> DataFrame:
-    """Add each declared field's coerced value and type flag, once per field."""
-    seen, cols = set(), []
-    for c in contracts:
-        for f in c.fields:
-            if f.name in seen:
-                continue
-            seen.add(f.name)
-            v = F.col(f"_v_{f.name}")
-            ok, value = _coerce(f, v)
-            cols += [ok.alias(f"_ok_{f.name}"), value.alias(f"_val_{f.name}"),
-                     P.is_json_null(v).alias(f"_null_{f.name}")]
-    return prepared.select("*", *cols)
+    """Add each declared field's coerced value and type flag, once per field.
+
+    The variant's type name and text are computed first, in their own
+    projection, so every coercion rule reuses them instead of asking again.
+    """
+    fields = {f.name: f for c in contracts for f in c.fields}
+    typed = prepared.select(
+        "*", *[P.variant_type(F.col(f"_v_{n}")).alias(f"_t_{n}") for n in fields],
+        *[F.try_variant_get(F.col(f"_v_{n}"), "$", "string").alias(f"_s_{n}") for n in fields])
+    cols = []
+    for n, f in fields.items():
+        v = F.col(f"_v_{n}")
+        ok, value = _coerce(f, v, F.col(f"_t_{n}"), F.col(f"_s_{n}"))
+        cols += [ok.alias(f"_ok_{n}"), value.alias(f"_val_{n}"),
+                 (F.col(f"_t_{n}") == F.lit("VOID")).alias(f"_null_{n}")]
+    return typed.select("*", *cols)
 
 
 def _field_check(contract: Contract, field: Field, as_of: Column,
