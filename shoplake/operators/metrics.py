@@ -111,6 +111,30 @@ def quality_score(validity: DataFrame, seconds: int = 300, damping: float = 0.00
         "score", F.lit(100.0) * F.col("ok") / (F.col("ok") + F.col("bad") + F.lit(damping)))
 
 
+def validity_by_minute(validity: DataFrame) -> DataFrame:
+    """Valid and rejected counts per minute and event type: the one
+    aggregation that the failure rate and the five-minute quality score can
+    both be derived from, since minutes nest exactly in five-minute windows."""
+    return (validity.groupBy(bucket_start("broker_ts", 60).alias("window_start"), "event_type")
+            .agg(F.count_if(F.col("valid")).alias("ok_n"), F.count_if(~F.col("valid")).alias("bad_n")))
+
+
+def failure_rate_from_minutes(minutes: DataFrame) -> DataFrame:
+    """``failure_rate`` from ``validity_by_minute`` counts."""
+    return (minutes.filter(F.col("bad_n") > 0)
+            .select("window_start", "event_type",
+                    F.col("bad_n").cast("double").alias("failures_per_minute")))
+
+
+def quality_score_from_minutes(minutes: DataFrame, damping: float = 0.0001) -> DataFrame:
+    """``quality_score`` (five-minute windows) from ``validity_by_minute`` counts."""
+    agg = (minutes.groupBy(bucket_start("window_start", 300).alias("window_start"))
+           .agg(_per_second(F.sum("ok_n"), 300).alias("ok"),
+                _per_second(F.sum("bad_n"), 300).alias("bad")))
+    return agg.withColumn(
+        "score", F.lit(100.0) * F.col("ok") / (F.col("ok") + F.col("bad") + F.lit(damping)))
+
+
 def event_totals(validity: DataFrame, writes: DataFrame) -> DataFrame:
     """Whole-history totals: produced and failed events, lake files written."""
     flags = (validity.select(F.col("valid").cast("long").alias("p"),

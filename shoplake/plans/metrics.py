@@ -109,7 +109,7 @@ def landing_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def health_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every health metric value labelled green, yellow or red."""
-    validity = _validity(spark, base_dir)
+    minutes = M.validity_by_minute(_validity(spark, base_dir))
     lag = consumer_lag(spark, base_dir)
     by_topic = consumer_lag_by_topic(spark, base_dir)
     rows = [
@@ -118,13 +118,13 @@ def health_status(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.col("lag"), lag),
         M.health_rows("lag_topic", F.col("ts"), F.col("topic"), F.col("lag"), by_topic),
         M.health_rows("quality_score", F.col("window_start"), None, F.col("score"),
-                      M.quality_score(validity)),
+                      M.quality_score_from_minutes(minutes)),
         M.health_rows("write_p99", F.col("window_start"), None, F.col("p99"),
                       latency_quantiles(spark, base_dir)),
         M.health_rows("dlq_total", F.col("hour_start"), None, F.col("total"),
                       dlq_size(spark, base_dir)),
         M.health_rows("failures", F.col("window_start"), F.col("event_type"),
-                      F.col("failures_per_minute"), M.failure_rate(validity)),
+                      F.col("failures_per_minute"), M.failure_rate_from_minutes(minutes)),
     ]
     out = rows[0]
     for r in rows[1:]:

@@ -141,3 +141,15 @@ def test_dlq_reasons_example(spark):
     df = spark.createDataFrame(rows, "event_type string, error string")
     got = {(r.field, r.reason): r.records for r in M.dlq_reasons(df).collect()}
     assert got == {("price", "must be greater than 0"): 2, ("category", "not an allowed value"): 1}
+
+
+def test_health_rows_equal_the_metrics(spark, sf_dir):
+    health = J.health_status(spark, sf_dir)
+    score = {r.window_start: r.score for r in J.quality_score(spark, sf_dir).collect()}
+    got = {r.at: r.value for r in health.filter("metric = 'quality_score'").collect()}
+    assert got.keys() == score.keys()
+    assert all(abs(got[k] - score[k]) < 1e-9 for k in got)
+    fails = {(r.window_start, r.event_type): r.failures_per_minute
+             for r in J.failure_rate(spark, sf_dir).collect()}
+    got = {(r.at, r.series): r.value for r in health.filter("metric = 'failures'").collect()}
+    assert got == fails
