@@ -472,3 +472,26 @@ def routed_lines(messages: DataFrame, as_of: str | Column = "broker_ts") -> Data
     return checked.select("topic", "partition", "offset", "broker_ts",
                           F.when(ok, F.col("topic")).otherwise(F.lit(DLQ_TOPIC)).alias("destination"),
                           by_topic(lines).alias("line"))
+
+
+SOURCE_HEADERS = ("source_topic", "source_partition", "source_offset")
+
+
+def topic_records(messages: DataFrame, as_of: str | Column = "broker_ts") -> DataFrame:
+    """Validated events as topic records: a valid event goes to its topic as
+    compact JSON with every contract field; a reject goes to the DLQ topic as
+    ``{event_type, error}``. The source coordinates travel as record headers.
+    One pass: each message is parsed once and checked by its topic's contract."""
+    checked = checked_events(messages, as_of)
+    cols = {c.topic: validation_columns(c) for c in CONTRACTS}
+    valid = by_topic({t: v["valid"] for t, v in cols.items()})
+    dead = F.to_json(F.struct(topic_event_type().alias("event_type"),
+                              by_topic({t: v["error_text"] for t, v in cols.items()}).alias("error")))
+    event = by_topic({c.topic: event_line(c) for c in CONTRACTS})
+    headers = F.array(*[F.struct(F.lit(h).alias("key"),
+                                 F.col(src).cast("string").cast("binary").alias("value"))
+                        for h, src in zip(SOURCE_HEADERS, ("topic", "partition", "offset"))])
+    return checked.select(
+        F.when(valid, F.col("topic")).otherwise(F.lit(DLQ_TOPIC)).alias("topic"),
+        F.when(valid, event).otherwise(dead).alias("value"),
+        topic_event_type().alias("event_type"), valid.alias("valid"), headers.alias("headers"))

@@ -54,3 +54,20 @@ def stream_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = jobs.latest_rows(spark, f"{run}/rates", ["window_start", "topic"])
     return rows.select("window_start", "topic", "messages",
                        (F.col("messages") / F.lit(60.0)).alias("rate"))
+
+
+def stream_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish arriving events to a file-backed topic sink as a stream and read
+    it back: one row per source message with its destination and text."""
+    run = run_dir(spark, "stream-publish")
+    _run(jobs.start_publish(_source(spark, base_dir), f"{run}/checkpoint", path=f"{run}/topics",
+                            available_now=True))
+    sent = spark.read.parquet(f"{run}/topics")
+
+    def header(name: str):
+        return F.filter("headers", lambda x: x["key"] == F.lit(name))[0]["value"].cast("string")
+
+    return sent.select(header("source_topic").alias("topic"),
+                       header("source_partition").cast("int").alias("partition"),
+                       header("source_offset").cast("long").alias("offset"),
+                       F.col("topic").alias("destination"), F.col("value").alias("message"))

@@ -42,9 +42,10 @@ def distinct_stream(messages: DataFrame, window: str = DEFAULT_DEDUP_WINDOW) ->
 def _start(df: DataFrame, checkpoint: str, *, fmt: str | None = None, path: str | None = None,
            partition_by: tuple[str, ...] = (), mode: str = "append", foreach_batch=None,
            available_now: bool = False, interval: str = "30 seconds",
-           name: str | None = None, max_records_per_file: int = 1_000_000) -> StreamingQuery:
+           name: str | None = None, max_records_per_file: int = 1_000_000,
+           options: dict[str, str] | None = None) -> StreamingQuery:
     w = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-         .option("maxRecordsPerFile", max_records_per_file))
+         .option("maxRecordsPerFile", max_records_per_file).options(**(options or {})))
     if name:
         w = w.queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
@@ -146,3 +147,20 @@ def validation_results(spark: SparkSession, root: str) -> DataFrame:
             .select(F.col("m.source_topic").alias("topic"), F.col("m.source_partition").alias("partition"),
                     F.col("m.source_offset").alias("offset"), "destination",
                     F.coalesce(F.col("m.failed_fields"), F.array().cast("array<string>")).alias("errors")))
+
+
+def start_publish(messages: DataFrame, checkpoint: str, *, kafka: dict[str, str] | None = None,
+                  path: str | None = None, **trigger) -> StreamingQuery:
+    """Validate arriving events and publish each once: valid events as JSON to
+    their own topic, rejects as dead-letter records to the DLQ topic, unkeyed,
+    with the source coordinates as record headers. With ``kafka`` options the
+    records go to the broker; otherwise to Parquet under ``path``, one folder
+    per destination topic. Progress is checkpointed, so a restart publishes
+    nothing twice from the file sink and resumes where the broker sink left off.
+    """
+    _state_store(messages.sparkSession)
+    records = C.topic_records(distinct_stream(messages)).select("topic", "value", "headers")
+    if kafka:
+        return _start(records, checkpoint, fmt="kafka", options=kafka, name="publish", **trigger)
+    return _start(records, checkpoint, fmt="parquet", path=path, partition_by=("topic",),
+                  name="publish", **trigger)

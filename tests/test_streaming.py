@@ -95,3 +95,23 @@ def test_sliding_rates_match_batch(spark, sf_dir, scratch):
             .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == want
     assert sum(got.values()) == 4 * msgs.count()
+
+
+def test_stream_publish_matches_batch(spark, sf_dir, scratch):
+    run = os.path.join(scratch, "publish-run")
+    src = topic_source(spark, path=sf_dir, file_glob="event_messages.parquet")
+    for _ in range(2):  # the second run finds nothing new to publish
+        _run(jobs.start_publish(src, f"{run}/ck", path=f"{run}/topics", available_now=True))
+    sent = spark.read.parquet(f"{run}/topics").select("topic", "value")
+    batch = C.topic_records(read_messages(spark, sf_dir, tuple(C.BY_TOPIC))).select("topic", "value")
+    assert sent.count() == batch.count()
+    assert sent.exceptAll(batch).count() == 0 and batch.exceptAll(sent).count() == 0
+
+
+def test_stream_publish_job_equals_batch_job(spark, sf_dir):
+    from shoplake.plans import lake as L
+    from shoplake.plans import streams as S
+    streamed = S.stream_publish(spark, sf_dir)
+    batch = L.publish_events(spark, sf_dir)
+    assert streamed.columns == batch.columns
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
