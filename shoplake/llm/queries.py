@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (contamination, language, near_duplicates, shards, tokens, top_products, toxicity,
-                          warc)
+from shoplake.llm import (contamination, language, licenses, near_duplicates, shards, tokens, top_products,
+                          toxicity, warc)
 from shoplake.session import run_dir
 from shoplake.sources.tables import read_table
 
@@ -78,3 +78,8 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def closest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 best inner products of every twentieth embedding with all others."""
     return top_products.top_products(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def license_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence that each document is, and those that its lines name."""
+    return licenses.find_licenses(read_table(spark, base_dir, "documents"), licenses.known_licenses(spark))

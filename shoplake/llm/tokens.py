@@ -251,13 +251,9 @@ class Vocabulary:
         return ids
 
 
-_vocabularies: dict[int, Vocabulary] = {}
-
-
-def _vocabulary(shared) -> Vocabulary:
-    if shared.id not in _vocabularies:
-        _vocabularies[shared.id] = Vocabulary(shared.value)
-    return _vocabularies[shared.id]
+@lru_cache(2)
+def _vocabulary(ranks_file: bytes) -> Vocabulary:
+    return Vocabulary(ranks_file)
 
 
 def encode_slice(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -318,7 +314,7 @@ def encode(docs: DataFrame, text: str = "text", to: str = "tokens", ranks: str |
     shared = _load(docs.sparkSession, ranks)
 
     def ids_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        ids, rows = encode_slice(_vocabulary(shared), data, offsets)
+        ids, rows = encode_slice(_vocabulary(shared.value), data, offsets)
         return ids.astype("<u4").view(np.uint8), rows * 4
 
     return _map_column(docs, text, to, ids_of)
@@ -329,7 +325,7 @@ def decode(docs: DataFrame, tokens: str = "tokens", to: str = "decoded", ranks:
     shared = _load(docs.sparkSession, ranks)
 
     def bytes_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pieces = list(map(_vocabulary(shared).tokens.__getitem__, data.view("<u4").tolist()))
+        pieces = list(map(_vocabulary(shared.value).tokens.__getitem__, data.view("<u4").tolist()))
         ends = np.concatenate((np.zeros(1, np.int64), np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))))
         return np.frombuffer(b"".join(pieces), np.uint8), ends[offsets // 4]
 
