@@ -173,15 +173,19 @@ def fit_linear(votes: np.ndarray, chance: np.ndarray, rounds: int = 12, ridge: f
     return weights[:-1], float(weights[-1])
 
 
-def train_classifier(examples: DataFrame, text: str = "text", toxic: str = "toxic", per_label: int = 10_000) -> Classifier:
-    """Learn from about ``per_label`` toxic and as many other examples (``toxic`` 1 or 0).
+def train_classifier(docs: DataFrame, labels: DataFrame, row_id: str = "doc_id", text: str = "text",
+                     toxic: str = "toxic", per_label: int = 10_000) -> Classifier:
+    """Learn from the texts of about ``per_label`` toxic and as many other labels (``toxic`` 1 or 0).
 
     The labels only choose the signs and tell how common toxic texts are.
-    Rows without text or label are left out. Where no sign is sure enough, the
-    classifier finds nothing toxic.
+    Labels that are null or have no text are left out. Where no sign is sure
+    enough, the classifier finds nothing toxic.
     """
-    rows = examples.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"))
-    sample = saved(balanced_sample(rows.dropna(), "toxic", per_label).distinct(), "toxic-examples")
+    chosen = balanced_sample(labels.select(F.col(row_id).alias("id"), F.col(toxic).cast("int").alias("toxic")),
+                             "toxic", per_label)
+    # Sampling first bounds the labels, so the documents need no shuffle to meet them.
+    rows = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
+    sample = saved(rows.select("text", "toxic").dropna().distinct(), "toxic-examples")
     signs = find_signs(sample)
     if not signs:
         return Classifier([], np.zeros(0, np.uint64), np.zeros(0), -10.0)
