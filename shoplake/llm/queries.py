@@ -13,9 +13,10 @@ from shoplake.sources.tables import read_table
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shard (0 to 39) and place in it for every document, with nearly equal bytes per shard."""
-    docs = shards.shard_by_bytes(read_table(spark, base_dir, "documents"), 40)
-    return docs.select("doc_id", "size", shards.unsigned_crc32(F.col("text")).alias("text_crc32"),
-                       F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    docs = read_table(spark, base_dir, "documents").withColumn("text_crc32", shards.unsigned_crc32(F.col("text")))
+    return shards.shard_by_bytes(docs, 40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     held_out = _remainder(5) == 0
     labels = read_table(spark, base_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    classifier = toxicity.train_classifier(docs.join(labels, "doc_id"))
+    classifier = toxicity.train_classifier(docs, labels)
     return toxicity.score_toxicity(docs.withColumn("held_out", held_out), classifier).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
