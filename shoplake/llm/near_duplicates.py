@@ -30,7 +30,7 @@ BAND_ROWS = 6
 MISSED = 1e-7
 
 #: Sets that share one token union, and how much of a cluster one task takes on.
-GROUP_SETS, BLOCK_SETS, BLOCK_SHINGLES = 32, 1024, 1_500_000
+GROUP_SETS, BLOCK_SETS, BLOCK_SHINGLES = 32, 1024, 750_000
 #: Shingles that are laid out as a dense matrix at a time.
 COLUMNS = 4096
 

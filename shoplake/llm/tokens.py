@@ -44,7 +44,9 @@ NEW_NUMBERS = [
     (0x1CCF0, 0x1CCF9), (0x1E5F1, 0x1E5FA)]
 
 #: Merged pieces that a worker remembers before it starts anew; this bounds its memory.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
+#: Texts that are split together; more than elsewhere, as equal pieces are then merged once.
+SLICE_BYTES = 1 << 19
 #: Longer pieces are merged one by one with a heap.
 LONG_PIECE = 64
 
@@ -289,7 +291,7 @@ def _map_column(df: DataFrame, column: str, to: str, function) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column(len(kept))):
+            for first, data, offsets in text_slices(batch.column(len(kept)), SLICE_BYTES):
                 part = batch.slice(first, len(offsets) - 1)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i) for i in range(len(kept))] + [_binary(*function(data, offsets))], [*kept, to])

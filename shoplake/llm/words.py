@@ -15,7 +15,7 @@ import pyarrow as pa
 
 # Rows are taken together up to this many bytes, which bounds the temporary
 # arrays. A longer text is handled whole, on its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
