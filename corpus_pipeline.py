@@ -25,8 +25,7 @@ LANGUAGE_FROM = 0.3
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on the labelled ones does not find toxic."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    classifier = toxicity.train_classifier(docs.select("doc_id", "text").join(labels, "doc_id"))
+    classifier = toxicity.train_classifier(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.score_toxicity(docs, classifier).where(
         F.col("score") < TOXIC_FROM).select(*docs.columns)
 
