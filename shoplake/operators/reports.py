@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.money import exact_mean, exact_sum, line_value
+from shoplake.functions.money import exact_part, money_mean, money_sum, other_part, total
 
 
 def _desc(col: str) -> Column:
@@ -36,8 +36,8 @@ def order_volume_daily(orders: DataFrame) -> DataFrame:
     return (orders
             .groupBy(F.substring("timestamp", 1, 10).alias("order_date"), "category")
             .agg(F.count(F.lit(1)).alias("order_count"),
-                 exact_sum(line_value("price", "quantity")).alias("revenue"),
-                 exact_mean("price").alias("avg_price"))
+                 money_sum("price", "quantity").alias("revenue"),
+                 money_mean("price").alias("avg_price"))
             .orderBy(_desc("order_date")))
 
 
@@ -47,8 +47,8 @@ def product_performance(orders: DataFrame, top: int = 200) -> DataFrame:
             .groupBy("product_id", "category")
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.sum(F.col("quantity").cast("long")).alias("units_sold"),
-                 exact_sum(line_value("price", "quantity")).alias("revenue"),
-                 exact_mean("price").alias("avg_price"))
+                 money_sum("price", "quantity").alias("revenue"),
+                 money_mean("price").alias("avg_price"))
             .orderBy(_desc("revenue"), F.col("product_id").asc_nulls_last(),
                      F.col("category").asc_nulls_last())
             .limit(top))
@@ -58,7 +58,8 @@ def _customer_orders(orders: DataFrame) -> DataFrame:
     return (orders.groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("order_rows"),
                  F.countDistinct("order_id").alias("total_orders"),
-                 F.sum(line_value("price", "quantity")).alias("order_value")))
+                 F.sum(exact_part("price", "quantity")).alias("order_value"),
+                 F.sum(other_part("price", "quantity")).alias("other_value")))
 
 
 def _customer_views(views: DataFrame) -> DataFrame:
@@ -91,15 +92,16 @@ def customer_behavior(orders: DataFrame, views: DataFrame, top: int = 500,
     view_rows = F.coalesce(F.col("view_rows"), F.lit(0))
     session_views = F.coalesce(F.col("session_views"), F.lit(0))
     if fan_out:
-        value = F.col("order_value") * F.greatest(view_rows, F.lit(1)).cast("decimal(20,0)")
+        times = F.greatest(view_rows, F.lit(1))
+        value = total(F.col("order_value") * times.cast("decimal(20,0)"), F.col("other_value") * times)
         page_views = F.col("order_rows") * session_views
     else:
-        value = F.col("order_value")
+        value = total(F.col("order_value"), F.col("other_value"))
         page_views = session_views
     return (joined
             .select("customer_id",
                     F.col("total_orders"),
-                    value.cast("double").alias("lifetime_value"),
+                    value.alias("lifetime_value"),
                     F.coalesce(F.col("sessions"), F.lit(0)).alias("sessions"),
                     page_views.cast("long").alias("page_views"))
             .orderBy(_desc("lifetime_value"), F.col("customer_id").asc_nulls_last())
@@ -135,7 +137,7 @@ def order_count(orders: DataFrame) -> DataFrame:
 def category_summary(orders: DataFrame) -> DataFrame:
     """Rows and mean price per category, largest category first."""
     return (orders.groupBy("category")
-            .agg(F.count(F.lit(1)).alias("cnt"), exact_mean("price").alias("avg_price"))
+            .agg(F.count(F.lit(1)).alias("cnt"), money_mean("price").alias("avg_price"))
             .orderBy(_desc("cnt")))
 
 

@@ -27,18 +27,20 @@ ORDER BY revenue DESC NULLS LAST, product_id ASC NULLS LAST, category ASC NULLS
 LIMIT 200
 """
 
-# The report exactly as first written: every order row joined to every view
-# row of its customer, then aggregated.
+# A customer with n order rows and m view rows counts each order value m times
+# (once without views) and each view n times.
 CUSTOMER_BEHAVIOR_SQL = """
-SELECT o.customer_id,
-       count(DISTINCT o.order_id) AS total_orders,
-       CAST(sum(CAST(o.price AS DECIMAL(24,6)) * CAST(o.quantity AS DECIMAL(10,0))) AS DOUBLE) AS lifetime_value,
-       count(DISTINCT p.session_id) AS sessions,
-       count(p.session_id) AS page_views
-FROM orders_placed o
-LEFT JOIN page_views p ON o.customer_id = p.customer_id
-GROUP BY o.customer_id
-ORDER BY lifetime_value DESC NULLS LAST, o.customer_id ASC NULLS LAST
+WITH bought AS (
+  SELECT customer_id, count(*) AS n, count(DISTINCT order_id) AS total_orders,
+         sum(CAST(price AS DECIMAL(24,6)) * quantity) AS spent
+  FROM orders_placed GROUP BY ALL),
+viewed AS (
+  SELECT customer_id, count(*) AS m, count(session_id) AS s, count(DISTINCT session_id) AS sessions
+  FROM page_views GROUP BY ALL)
+SELECT customer_id, total_orders, CAST(spent * coalesce(m, 1) AS DOUBLE) AS lifetime_value,
+       coalesce(sessions, 0) AS sessions, n * coalesce(s, 0) AS page_views
+FROM bought LEFT JOIN viewed USING (customer_id)
+ORDER BY lifetime_value DESC NULLS LAST, customer_id NULLS LAST
 LIMIT 500
 """
 

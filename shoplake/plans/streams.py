@@ -16,7 +16,8 @@ from shoplake.streaming.topics import topic_source
 
 def _source(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    return topic_source(spark, path=base_dir, file_glob="event_messages.parquet")
+    # As a pattern the path may name one file or a folder of part files.
+    return topic_source(spark, path=f"{base_dir}/event_messages.parque[t]")
 
 
 def _run(query) -> None:

@@ -1,13 +1,12 @@
 """Streaming jobs: ingest, validate-and-route, running counts and sliding rates.
 
-Every job de-duplicates messages by (topic, partition, offset) inside a
-watermark on the broker time, so a message delivered twice counts once while
-the de-duplication state stays bounded; progress and state live in the
-checkpoint, so a stopped job resumes where it left off without loss or
-repeats. File sinks are exactly-once through their commit log. Aggregates are
-emitted in update mode to a batch-keyed folder: each micro-batch writes the
-rows it changed under ``batch=<id>`` (a retried batch overwrites its own
-folder), and readers take each key's row from the latest batch.
+Every job keeps the keys (topic, partition, offset) of the messages it has seen,
+so a message delivered twice counts once and a new one counts however late it
+arrives. Progress and keys live in the checkpoint, so a stopped job resumes
+without loss or repeats. File sinks are exactly-once through their commit log.
+Aggregates are emitted in update mode to a batch-keyed folder: each micro-batch
+writes the rows it changed under ``batch=<id>`` (a retried batch overwrites its
+own folder), and readers take each key's row from the latest batch.
 """
 
 from __future__ import annotations
@@ -21,22 +20,27 @@ from shoplake.operators.metrics import hour_partitions
 from shoplake.sources.lake import PARTITION_DDL, PARTITIONS
 from shoplake.sources.tables import DLQ_TOPIC, MESSAGE_KEY
 
-DEFAULT_DEDUP_WINDOW = "6 hours"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+#: Messages of one topic partition and hour that one task writes.
+OFFSETS_PER_TASK = 500_000
+
+
 def _state_store(spark: SparkSession) -> None:
     # RocksDB keeps large de-duplication and window state off the JVM heap.
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
-def distinct_stream(messages: DataFrame, window: str = DEFAULT_DEDUP_WINDOW) -> DataFrame:
-    """Drop redelivered copies: copies share their key and broker time, so
-    de-duplicating within a watermark of ``window`` on broker time is exact
-    for copies arriving within that window, with state bounded by it."""
-    return (messages.withWatermark("broker_ts", window)
-            .dropDuplicatesWithinWatermark(list(MESSAGE_KEY)))
+def distinct_stream(messages: DataFrame) -> DataFrame:
+    """Drop redelivered copies and nothing else.
+
+    A watermark would bound the keys kept, but it also drops first deliveries
+    that arrive behind it, such as those of a partition that was down. The
+    keys are kept on disk instead, some tens of bytes per message.
+    """
+    return messages.dropDuplicates(list(MESSAGE_KEY))
 
 
 def _start(df: DataFrame, checkpoint: str, *, fmt: str | None = None, path: str | None = None,
@@ -57,11 +61,10 @@ def _start(df: DataFrame, checkpoint: str, *, fmt: str | None = None, path: str
 
 
 def _clustered(rows: DataFrame) -> DataFrame:
-    """Range-partition a batch on (topic, hour folder, partition, offset) so
-    each task writes a contiguous run of folders: a batch makes about one file
-    per task plus one per folder, while a hot hour is still split by offset."""
-    return (rows.repartitionByRange("topic", *PARTITIONS, "partition", "offset")
-            .select("value", "topic", *PARTITIONS))
+    """Deal a batch out by topic, hour folder and stretch of offsets, so that a
+    folder gets few files while a hot hour is still split."""
+    stretch = F.floor(F.col("offset") / OFFSETS_PER_TASK)
+    return rows.repartition("topic", *PARTITIONS, stretch).select("value", "topic", *PARTITIONS)
 
 
 def start_ingest(messages: DataFrame, root: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -119,12 +122,11 @@ def start_counts(messages: DataFrame, out: str, checkpoint: str, **trigger) -> S
 
 
 def start_rates(messages: DataFrame, out: str, checkpoint: str, width: str = "1 minute",
-                slide: str = "15 seconds", lateness: str = DEFAULT_DEDUP_WINDOW,
-                **trigger) -> StreamingQuery:
-    """Messages per topic in sliding windows of broker time; the watermark
-    bounds window state and every window's final count is in the output."""
+                slide: str = "15 seconds", **trigger) -> StreamingQuery:
+    """Messages per topic in sliding windows of broker time. Late messages
+    still count: a window's row is written again whenever it changes."""
     _state_store(messages.sparkSession)
-    counts = (distinct_stream(messages, lateness)
+    counts = (distinct_stream(messages)
               .groupBy(F.window("broker_ts", width, slide).alias("w"), "topic")
               .agg(F.count(F.lit(1)).alias("messages"))
               .select(F.col("w.start").alias("window_start"), "topic", "messages"))

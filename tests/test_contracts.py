@@ -44,33 +44,38 @@ def order(**kw):
 
 
 def ship(**kw):
-    base = {"order_id": "order_123", "carrier": "UPS", "tracking_number": "UPS1234567890",
+    base = {"order_id": "o-77", "carrier": "UPS", "tracking_number": "1Z-TEST-0001",
             "estimated_delivery": (AS_OF + dt.timedelta(days=3)).isoformat()}
     base.update(kw)
     return {k: v for k, v in base.items() if v is not ...}
 
 
 def view(**kw):
-    base = {"session_id": "sess_abc", "customer_id": "cust_1", "product_id": "prod_42",
-            "page_url": "/products/prod_42", "device_type": "mobile"}
+    base = {"session_id": "s-9", "customer_id": "c-3", "product_id": "p-5",
+            "page_url": "/products/p-5", "device_type": "mobile"}
     base.update(kw)
     return base
 
 
-def test_order_cases(spark):
-    cats = list(C.ORDER_CATEGORIES)
-    payloads = [order(category="electronics", quantity=2, price=99.99),
-                order(category="books", price=9.999),
-                order(price=0), order(price=-5.0), order(quantity=101), order(quantity=0),
-                order(category="furniture")] + [order(category=c) for c in cats]
-    out = _validate(spark, C.ORDER_PLACED, payloads)
-    first = out[0]
-    assert first.valid and first.event_type == "order_placed" and first.order_id
-    assert first.price == 99.99 and first.timestamp == AS_OF
-    assert out[1].valid and out[1].price == 10.0
-    assert [r.errors for r in out[2:7]] == [["price"], ["price"], ["quantity"], ["quantity"],
-                                            ["category"]]
-    assert all(r.valid for r in out[7:])
+@pytest.mark.parametrize("change, wrong", [
+    ({}, []),
+    ({"price": 0.01, "quantity": 1}, []),
+    ({"price": -0.01}, ["price"]),
+    ({"price": 0.0}, ["price"]),
+    ({"quantity": -3}, ["quantity"]),
+    ({"quantity": 1000}, ["quantity"]),
+    ({"category": "Books"}, ["category"]),
+    ({"category": "", "price": None}, ["category", "price"]),
+])
+def test_each_order_rule(spark, change, wrong):
+    (row,) = _validate(spark, C.ORDER_PLACED, [order(**change)])
+    assert (row.errors, row.valid) == (wrong, not wrong)
+
+
+def test_valid_order_gets_defaults_and_a_rounded_price(spark):
+    (row,) = _validate(spark, C.ORDER_PLACED, [order(price=41.128, quantity=7)])
+    assert (row.event_type, row.price, row.quantity, row.timestamp) == ("order_placed", 41.13, 7, AS_OF)
+    assert row.order_id
 
 
 def test_order_edge_cases(spark):
@@ -110,38 +115,30 @@ def test_generated_order_ids_are_unique(spark):
                for i in ids)
 
 
-def test_shipment_cases(spark):
-    later = (AS_OF + dt.timedelta(days=2)).isoformat()
-    payloads = [ship(), ship(carrier="Amazon", tracking_number="AMZ123"),
-                ship(carrier="FedEx", tracking_number="FDX123",
-                     estimated_delivery=(AS_OF - dt.timedelta(days=1)).isoformat())] + \
-               [ship(order_id="order_1", carrier=c, tracking_number="TRACK123",
-                     estimated_delivery=later) for c in C.CARRIERS] + \
-               [ship(carrier="ups"), ship(estimated_delivery=AS_OF.isoformat()),
-                ship(order_id=...), ship(tracking_number="abc"),
-                ship(estimated_delivery="2026-03-04T13:30:00+02:00")]
-    out = _validate(spark, C.ORDER_SHIPPED, payloads)
-    assert out[0].valid and out[0].event_type == "order_shipped"
-    assert out[1].errors == ["carrier"] and out[2].errors == ["estimated_delivery"]
-    assert all(r.valid for r in out[3:7])
-    assert out[7].errors == ["carrier"]
-    assert out[8].errors == ["estimated_delivery"]
-    assert out[9].errors == ["order_id"]
-    assert out[10].valid
-    assert out[11].errors == ["estimated_delivery"]
-
-
-def test_view_cases(spark):
-    payloads = [view(), view(device_type="smartwatch")] + \
-               [view(session_id="sess_1", product_id="prod_1", page_url="/products/prod_1",
-                     device_type=d) for d in C.DEVICE_TYPES] + \
-               [view(page_url="/cart"), {k: v for k, v in view().items() if k != "session_id"}]
-    out = _validate(spark, C.PAGE_VIEW, payloads)
-    assert out[0].valid and out[0].event_type == "page_view"
-    assert out[1].errors == ["device_type"]
-    assert all(r.valid for r in out[2:5])
-    assert out[5].valid
-    assert out[6].errors == ["session_id"]
+@pytest.mark.parametrize("hours, zone, valid", [
+    (1, "", True), (0, "", False), (-5, "", False), (3, "+02:00", True), (1, "+02:00", False)])
+def test_delivery_must_lie_ahead(spark, hours, zone, valid):
+    due = (AS_OF + dt.timedelta(hours=hours)).isoformat() + zone
+    (row,) = _validate(spark, C.ORDER_SHIPPED, [ship(estimated_delivery=due)])
+    assert row.errors == ([] if valid else ["estimated_delivery"])
+
+
+def test_enumerated_values_are_exact(spark):
+    good = [ship(carrier=c) for c in C.CARRIERS]
+    bad = [ship(carrier=c.swapcase() + " ") for c in C.CARRIERS]
+    assert [r.errors for r in _validate(spark, C.ORDER_SHIPPED, good + bad)] == (
+        [[]] * len(good) + [["carrier"]] * len(bad))
+    good = [view(device_type=d) for d in C.DEVICE_TYPES]
+    bad = [view(device_type=" " + d) for d in C.DEVICE_TYPES]
+    assert [r.errors for r in _validate(spark, C.PAGE_VIEW, good + bad)] == (
+        [[]] * len(good) + [["device_type"]] * len(bad))
+
+
+def test_missing_keys_are_named(spark):
+    for contract, payload in ((C.ORDER_SHIPPED, ship()), (C.PAGE_VIEW, view())):
+        keys = sorted(payload)
+        rows = _validate(spark, contract, [{k: v for k, v in payload.items() if k != gone} for gone in keys])
+        assert [r.errors for r in rows] == [[k] for k in keys]
 
 
 def test_dead_letter_names_every_field(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -83,6 +84,32 @@ def test_ingest_and_validate_survive_restart(spark, sf_dir, scratch, split_log):
     assert counts == want
 
 
+def test_late_messages_and_part_files_are_kept(spark, scratch):
+    """New messages 12 hours behind, arriving after a restart, count like all others."""
+    folder, run = os.path.join(scratch, "late-log"), os.path.join(scratch, "late-run")
+    # Made-up messages; every batch is one more part file, and one message is delivered twice.
+    payload = '{"session_id": "s"}'
+    for hour, partition in ((13, 0), (1, 1)):
+        rows = [("page.views", partition, i, dt.datetime(2026, 3, 4, hour, i), payload) for i in range(10)]
+        (spark.createDataFrame(rows + rows[:1], "topic string, partition int, offset long, broker_ts timestamp, value string")
+         .coalesce(1).write.mode("append").parquet(folder))
+        _run(jobs.start_ingest(topic_source(spark, path=folder), f"{run}/lake", f"{run}/a", available_now=True))
+        _run(jobs.start_counts(topic_source(spark, path=folder), f"{run}/counts", f"{run}/b", available_now=True))
+        _run(jobs.start_rates(topic_source(spark, path=folder), f"{run}/rates", f"{run}/c", available_now=True))
+    assert jobs.read_landed_lines(spark, f"{run}/lake").count() == 20
+    assert [r.messages for r in jobs.latest_rows(spark, f"{run}/counts", ["topic"]).collect()] == [20]
+    rates = jobs.latest_rows(spark, f"{run}/rates", ["window_start", "topic"])
+    assert rates.agg(F.sum("messages")).first()[0] == 4 * 20
+
+
+def test_stream_job_reads_a_folder_of_part_files(spark, small_dir, scratch):
+    from shoplake.plans import streams
+    base = os.path.join(scratch, "parts-base")
+    read_table(spark, small_dir, "event_messages").repartition(3).write.parquet(f"{base}/event_messages.parquet")
+    counts = {r.topic: r.messages for r in streams.stream_counts(spark, base).collect()}
+    assert counts == {r.topic: r["count"] for r in read_messages(spark, small_dir).groupBy("topic").count().collect()}
+
+
 def test_sliding_rates_match_batch(spark, sf_dir, scratch):
     run = os.path.join(scratch, "rates-run")
     src = topic_source(spark, path=sf_dir, file_glob="event_messages.parquet")
