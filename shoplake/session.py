@@ -68,16 +68,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that write intermediate or result files put them under this folder,
-    because every executor can reach it. When it is unset the session's
-    warehouse folder is used; never a machine-local temporary folder, which
-    on a cluster would silently lose data.
+    because every executor can reach it. Where it is unset, a local session uses its
+    warehouse folder; on a cluster that folder may lie on one machine only, so
+    an error says what to set.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         checkpoint = spark.sparkContext.getCheckpointDir()
         value = checkpoint.rsplit("/", 1)[0] if checkpoint else None
     if not value:
-        # The warehouse folder is the other location a cluster shares by design.
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         value = spark.conf.get("spark.sql.warehouse.dir") + "/_shoplake"
     return value.rstrip("/")
 
