@@ -22,19 +22,28 @@ from pyspark.sql import functions as F
 
 PAYLOAD_TYPE = "map<string,variant>"
 
+TEXT_TYPES = ("STRING",)
 # Variant types that hold a JSON number.
-_INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOAT_TYPES = ("DOUBLE", "FLOAT")
 
-# ISO date or date-time at the start of the text; the cast does the full check.
-_ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}.*)?$"
+# The form of an ISO date or date-time, with an optional offset (no zone names);
+# the cast checks the values.
+_ISO_DATETIME = (r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
+                 r"(Z|[+-]\d{2}(:?\d{2})?)?)?$")
+# Decimal numbers; the cast alone would also take ``12.5d`` and ``0x1p3``.
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _DIGITS = r"^-?[0-9]+$"
 
 
 def parse_payload(value: str | Column) -> Column:
-    """JSON text to ``map<string, variant>``; null unless the text is an object."""
+    """JSON text to ``map<string, variant>``; null unless the text is an object.
+
+    Of a repeated key the last value counts. The JSON reader keeps every entry,
+    so the map is built again under the session's last-wins policy.
+    """
     c = F.col(value) if isinstance(value, str) else value
-    return F.from_json(c, PAYLOAD_TYPE)
+    return F.map_from_entries(F.map_entries(F.from_json(c, PAYLOAD_TYPE)))
 
 
 def is_object(payload: Column) -> Column:
@@ -59,8 +68,8 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _is_number(t: Column) -> Column:
-    return t.isin(*_INTEGRAL_TYPES, *_FLOAT_TYPES) | t.startswith("DECIMAL")
+def is_number(t: Column) -> Column:
+    return t.isin(*INTEGRAL_TYPES, *_FLOAT_TYPES) | t.startswith("DECIMAL")
 
 
 def as_text(v: Column, t: Column | None = None, text: Column | None = None) -> tuple[Column, Column]:
@@ -88,7 +97,7 @@ def as_whole_number(v: Column, t: Column | None = None,
     dec = F.try_variant_get(v, "$", "decimal(38,18)")
     dbl = F.try_variant_get(v, "$", "double")
     number = (
-        F.when(t.isin(*_INTEGRAL_TYPES), F.try_variant_get(v, "$", "decimal(38,0)"))
+        F.when(t.isin(*INTEGRAL_TYPES), F.try_variant_get(v, "$", "decimal(38,0)"))
         .when(t.startswith("DECIMAL") & (dec == F.floor(dec)), dec.cast("decimal(38,0)"))
         .when(t.isin(*_FLOAT_TYPES) & ~F.isnan(dbl) & (F.abs(dbl) < F.lit(1e18))
               & (dbl == F.floor(dbl)), dbl.cast("decimal(38,0)"))
@@ -101,11 +110,11 @@ def as_whole_number(v: Column, t: Column | None = None,
 def as_number(v: Column, t: Column | None = None,
               text: Column | None = None) -> tuple[Column, Column]:
     """(ok, value) for a floating field: any JSON number, NaN and infinities
-    included, or numeric text."""
+    included, or the text of a decimal number."""
     t = variant_type(v) if t is None else t
     text = F.try_variant_get(v, "$", "string") if text is None else text
-    number = (F.when(_is_number(t), F.try_variant_get(v, "$", "double"))
-              .when(t == F.lit("STRING"), text.try_cast("double")))
+    number = (F.when(is_number(t), F.try_variant_get(v, "$", "double"))
+              .when((t == F.lit("STRING")) & text.rlike(_DECIMAL), text.try_cast("double")))
     return F.coalesce(number.isNotNull(), F.lit(False)), number
 
 
@@ -127,6 +136,19 @@ def is_finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+def plain_decimal(x: Column) -> Column:
+    """A double's shortest text without an exponent: ``10000000.0``, ``0.0005``."""
+    text = x.cast("string")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), r"^-|\.0$|\.", "")
+    whole = F.rpad(digits, exponent + 1, F.lit("0"))
+    fraction = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(fraction == "", F.lit("0")).otherwise(fraction))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return (F.when(~text.contains("E"), text).when(exponent > 0, large).otherwise(small))
+
+
 def round_half_even_2(x: Column) -> Column:
     """Round a double to two decimals from its exact binary value, ties to even.
 

@@ -18,6 +18,7 @@ REQUIRED_CONF = {
     # Python's json module keeps the last of repeated keys; variant parsing
     # should do the same instead of failing the whole payload.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 # Settings that matter for throughput at scale; applied only when unset.

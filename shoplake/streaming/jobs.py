@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.operators import contracts as C
 from shoplake.operators.metrics import hour_partitions
-from shoplake.sources.lake import PARTITION_DDL, PARTITIONS
+from shoplake.sources.lake import LINE_END, PARTITION_DDL, PARTITIONS
 from shoplake.sources.tables import DLQ_TOPIC, MESSAGE_KEY
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -138,7 +138,7 @@ def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines a file sink committed, with topic and partition values as text.
     Reading the sink's root uses its commit log, so files of unfinished
     batches are never seen."""
-    return spark.read.schema(f"value string, topic string, {PARTITION_DDL}").text(root)
+    return spark.read.schema(f"value string, topic string, {PARTITION_DDL}").text(root, lineSep=LINE_END)
 
 
 def validation_results(spark: SparkSession, root: str) -> DataFrame:
