@@ -24,7 +24,8 @@ broker log). The rules:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,20 @@ CARRIERS = ("UPS", "FedEx", "USPS", "DHL")
 DEVICE_TYPES = ("desktop", "mobile", "tablet")
 
 
+@dataclass(frozen=True)
+class Rule:
+    """A condition that a user adds to a field.
+
+    ``check`` gets the typed values of the event by field name and returns a
+    boolean column; null counts as broken. It applies only where the field and
+    those named in ``uses`` pass their own checks.
+    """
+
+    check: Callable[[dict[str, Column]], Column]
+    reason: str
+    uses: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True)
 class Field:
     name: str
@@ -46,6 +61,7 @@ class Field:
     bounds: tuple[int, int] | None = None
     default: str | None = None  # "event_type", "new_id" or "as_of"
     after_as_of: bool = False
+    rule: Rule | None = None
 
     @property
     def spark_type(self) -> str:
@@ -67,6 +83,12 @@ class Contract:
     def field(self, name: str) -> Field:
         return next(f for f in self.fields if f.name == name)
 
+    def with_rule(self, name: str, rule: Rule) -> Contract:
+        """A copy of this contract whose field ``name`` must also keep ``rule``."""
+        self.field(name)
+        return replace(self, fields=tuple(
+            replace(f, rule=rule) if f.name == name else f for f in self.fields))
+
 
 ORDER_PLACED = Contract("order_placed", "orders.placed", "orders_placed", (
     Field("event_type", "text", allowed=("order_placed",), default="event_type"),
@@ -198,13 +220,31 @@ def _p(contract: Contract, name: str) -> str:
     return f"_{contract.event_type}__{name}"
 
 
+def _rule_columns(contract: Contract) -> dict[str, Column]:
+    """The pass flags and reasons of fields with a rule of the user's, over the
+    columns of the fields' own checks."""
+    values = {f.name: F.col(_p(contract, f.name + "_value")) for f in contract.fields}
+    out = {}
+    for f in contract.fields:
+        if f.rule is None:
+            continue
+        ok, reason = (_p(contract, f.name + part) for part in ("_ok", "_reason"))
+        broken = F.col(ok) & ~F.coalesce(f.rule.check(values), F.lit(False))
+        for name in f.rule.uses:
+            broken = broken & F.col(_p(contract, name + "_ok"))
+        out[ok] = F.col(ok) & ~broken
+        out[reason] = F.when(broken, F.lit(f.rule.reason)).otherwise(F.col(reason))
+    return out
+
+
 def add_checks(prepared: DataFrame, contracts: tuple[Contract, ...], as_of: Column,
                id_parts: list[Column], by_topic: bool = False) -> DataFrame:
     """Add the contract checks to rows that ``prepare`` produced, in stages.
 
     Stage one computes each field's pass flag, typed value, failure reason
-    and default flag; stage two the sorted list of failed fields; stage three
-    validity and the dead-letter text. Each stage is its own projection, so
+    and default flag, to which the user's own rules are then added; stage two
+    the sorted list of failed fields; stage three validity and the dead-letter
+    text. Each stage is its own projection, so
     every check is evaluated once per row instead of once per output column
     that depends on it. With ``by_topic`` a row is checked only by the
     contract of its own topic.
@@ -238,8 +278,11 @@ def add_checks(prepared: DataFrame, contracts: tuple[Contract, ...], as_of: Colu
                         F.lit(c.event_type), F.lit("; "), F.array_join(reasons, "; "))
         valid = F.size(F.col(_p(c, "errors"))) == 0
         summary += [valid.alias(_p(c, "valid")), F.when(~valid, text).alias(_p(c, "error_text"))]
-    return (_coerced(prepared, contracts).select("*", *fields).select("*", *failed)
-            .select("*", *summary))
+    checked = _coerced(prepared, contracts).select("*", *fields)
+    rules = {name: column for c in contracts for name, column in _rule_columns(c).items()}
+    if rules:
+        checked = checked.withColumns(rules)
+    return checked.select("*", *failed).select("*", *summary)
 
 
 def validation_columns(contract: Contract) -> dict[str, Column]:
@@ -286,13 +329,16 @@ def by_topic(per_topic: dict[str, Column]) -> Column:
     return expr
 
 
-def checked_events(messages: DataFrame, as_of: str | Column = "broker_ts") -> DataFrame:
+def checked_events(messages: DataFrame, as_of: str | Column = "broker_ts",
+                   other_topics: bool = False) -> DataFrame:
     """Messages of the three event topics with every check of their own
-    topic's contract added (see ``add_checks``), parsed and checked once."""
+    topic's contract added (see ``add_checks``), parsed and checked once.
+    With ``other_topics`` the rest stay too, with null checks."""
+    if not other_topics:
+        messages = messages.filter(F.col("topic").isin(*BY_TOPIC))
     as_of_col = F.col(as_of) if isinstance(as_of, str) else as_of
     id_parts = [F.col("topic"), F.col("partition"), F.col("offset")]
-    return add_checks(prepare(messages.filter(F.col("topic").isin(*BY_TOPIC))), CONTRACTS,
-                      as_of_col, id_parts, by_topic=True)
+    return add_checks(prepare(messages), CONTRACTS, as_of_col, id_parts, by_topic=True)
 
 
 def topic_event_type() -> Column:
@@ -300,15 +346,17 @@ def topic_event_type() -> Column:
     return by_topic({c.topic: F.lit(c.event_type) for c in CONTRACTS})
 
 
-def validate_all(messages: DataFrame, as_of: str | Column = "broker_ts") -> DataFrame:
+def validate_all(messages: DataFrame, as_of: str | Column = "broker_ts",
+                 other_topics: bool = False) -> DataFrame:
     """Validity of every message of the three event topics, by its topic's contract.
 
     One projection over all three topics; each row is checked by the contract
     of its own topic, so the messages are read and parsed once. Returns
     ``topic, partition, offset, broker_ts, valid, errors, error_text, event_type``
-    where ``event_type`` is the type the topic carries.
+    where ``event_type`` is the type the topic carries. With ``other_topics``
+    messages of further topics stay, with a null validity.
     """
-    checked = checked_events(messages, as_of)
+    checked = checked_events(messages, as_of, other_topics)
     cols = {c.topic: validation_columns(c) for c in CONTRACTS}
     return checked.select(
         "topic", "partition", "offset", "broker_ts",
@@ -389,8 +437,8 @@ def coerce_fields(messages: DataFrame, contract: Contract = ORDER_PLACED) -> Dat
 
     ``state`` is ``absent`` (key missing, or no JSON object at all), ``null``,
     ``ok`` or ``bad``; ``value`` is the coerced value as text when ``ok``:
-    text unchanged, counts as plain integers, prices in shortest round-trip
-    form, date-times as UTC ``yyyy-MM-dd HH:mm:ss.SSSSSS``. Ranges and sets
+    text unchanged, counts as plain integers, prices in shortest decimal form
+    without an exponent, date-times as UTC ``yyyy-MM-dd HH:mm:ss.SSSSSS``. Ranges and sets
     are not checked here.
     """
     payload = F.col("_payload")
@@ -400,6 +448,8 @@ def coerce_fields(messages: DataFrame, contract: Contract = ORDER_PLACED) -> Dat
         ok, value = _coerce(f, v)
         if f.kind == "datetime":
             text = F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        elif f.kind == "price":
+            text = P.plain_decimal(value)
         else:
             text = value.cast("string")
         state = (F.when(~P.present(payload, f.name), F.lit("absent"))

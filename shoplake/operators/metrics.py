@@ -66,20 +66,15 @@ def consumed_rate(messages: DataFrame, seconds: int = 60) -> DataFrame:
             .agg(_per_second(F.count(F.lit(1)), seconds).alias("rate")))
 
 
-def throughput(messages: DataFrame, validity: DataFrame, seconds: int = 60) -> DataFrame:
+def throughput(validity: DataFrame, seconds: int = 60) -> DataFrame:
     """Produced (valid) and consumed (all) events per second, per minute.
 
-    ``validity`` holds the event topics only; joining it back would shuffle
-    twice, so the two counts are unioned and aggregated in one pass.
+    ``validity`` holds the messages of all topics; those of topics without a
+    contract have a null validity and count as consumed only.
     """
-    consumed = messages.select(bucket_start("broker_ts", seconds).alias("window_start"),
-                               F.lit(0).alias("produced"), F.lit(1).alias("consumed"))
-    produced = validity.select(
-        bucket_start("broker_ts", seconds).alias("window_start"),
-        F.col("valid").cast("int").alias("produced"), F.lit(0).alias("consumed"))
-    return (consumed.unionByName(produced).groupBy("window_start")
-            .agg(_per_second(F.sum("produced"), seconds).alias("produced_per_second"),
-                 _per_second(F.sum("consumed"), seconds).alias("consumed_per_second")))
+    return (validity.groupBy(bucket_start("broker_ts", seconds).alias("window_start"))
+            .agg(_per_second(F.count_if(F.col("valid")), seconds).alias("produced_per_second"),
+                 _per_second(F.count(F.lit(1)), seconds).alias("consumed_per_second")))
 
 
 def failure_rate(validity: DataFrame, seconds: int = 60) -> DataFrame:
@@ -154,14 +149,16 @@ def dlq_size(dlq_messages: DataFrame, seconds: int = 3600) -> DataFrame:
     """
     per_hour = (dlq_messages.groupBy(bucket_start("broker_ts", seconds).alias("hour_start"))
                 .agg(F.count(F.lit(1)).alias("added")))
-    hours = (per_hour.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
-             .filter(F.col("lo").isNotNull())
-             .select(F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {seconds} SECONDS")))
-                     .alias("hour_start")))
-    filled = (hours.join(per_hour, "hour_start", "left")
-              .select("hour_start", F.coalesce(F.col("added"), F.lit(0)).alias("added")))
-    running = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return filled.withColumn("total", F.sum("added").over(running))
+    in_order = Window.orderBy("hour_start")
+    running = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    step = F.expr(f"INTERVAL {seconds} SECONDS")
+    # Each counted hour also gives the empty ones up to the next.
+    last = F.coalesce(F.lead("hour_start").over(in_order) - step, F.col("hour_start"))
+    return (per_hour.select(F.col("hour_start").alias("_counted"), "added",
+                            F.sum("added").over(running).alias("total"), last.alias("_last"))
+            .select("*", F.explode(F.sequence("_counted", "_last", step)).alias("hour_start"))
+            .select("hour_start", F.when(F.col("hour_start") == F.col("_counted"), F.col("added"))
+                    .otherwise(F.lit(0)).alias("added"), "total"))
 
 
 def redelivered_messages(messages: DataFrame) -> DataFrame:
@@ -255,17 +252,18 @@ def lake_inventory(writes: DataFrame) -> DataFrame:
     """
     keyed = writes.filter(F.col("object_key").rlike(OBJECT_KEY))
     per_key = (keyed.groupBy("object_key")
-               .agg(F.min_by(F.struct("records", "bytes"), "written_at").alias("first"),
+               .agg(F.min_by("records", "written_at").alias("records"),
+                    F.min_by("bytes", "written_at").alias("bytes"),
                     F.min("written_at").alias("first_written"),
                     F.max("written_at").alias("last_written")))
     parts = {name: F.regexp_extract("object_key", OBJECT_KEY, i + 1)
              for i, name in enumerate(("topic", "year", "month", "day", "hour"))}
-    return (per_key.select(*[c.alias(n) for n, c in parts.items()], "first",
+    return (per_key.select(*[c.alias(n) for n, c in parts.items()], "records", "bytes",
                            "first_written", "last_written")
             .groupBy(*parts)
             .agg(F.count(F.lit(1)).alias("files"),
-                 F.sum(F.col("first.records").cast("long")).alias("records"),
-                 F.sum("first.bytes").alias("bytes"),
+                 F.sum(F.col("records").cast("long")).alias("records"),
+                 F.sum("bytes").alias("bytes"),
                  F.min("first_written").alias("first_written"),
                  F.max("last_written").alias("last_written")))
 
@@ -285,6 +283,29 @@ def consumer_lag_by_topic(samples: DataFrame) -> DataFrame:
             .agg(F.sum("lag").alias("lag"), F.count(F.lit(1)).alias("partitions")))
 
 
+def consumer_lag_alerts(samples: DataFrame) -> DataFrame:
+    """The times during which a topic partition's lag was yellow or red.
+
+    An alert lasts from its first such sample to the next green one, whatever
+    lies between them; ``ended_at`` is null while it lasts. ``peak_status`` is
+    the level of its highest lag. Samples with a null offset count for nothing.
+    """
+    series = ("consumer_group", "topic", "partition")
+    in_order = Window.partitionBy(*series).orderBy("ts")
+    status = health_status(F.lit("lag_partition"), F.col("lag"))
+    # Green samples seen so far: all samples of an alert share the number.
+    run = F.count_if(F.col("_green")).over(
+        in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = (consumer_lag(samples).filter(F.col("lag").isNotNull())
+              .withColumn("_green", status == "green")
+              .select("*", run.alias("_run"), F.lead("ts").over(in_order).alias("_next")))
+    return (marked.filter(~F.col("_green")).groupBy(*series, "_run")
+            .agg(F.min("ts").alias("started_at"), F.max_by("_next", "ts").alias("ended_at"),
+                 F.max("lag").alias("lag"))
+            .select(*series, "started_at", "ended_at", F.col("lag").alias("peak_lag"),
+                    status.alias("peak_status")))
+
+
 def active_topics(samples: DataFrame) -> DataFrame:
     """Topics reporting an offset at each sample time, idle ones included."""
     return samples.groupBy("ts").agg(F.countDistinct("topic").alias("topics"))

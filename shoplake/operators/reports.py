@@ -152,49 +152,27 @@ def union_by_name(orders: DataFrame, shipments: DataFrame, views: DataFrame) ->
             .unionByName(views, allowMissingColumns=True))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
-    r = right.withColumnRenamed(key, "_rkey")
-    return left.join(r, left[key].eqNullSafe(r["_rkey"]), how).drop("_rkey")
-
-
 def approx_distinct_counts(df: DataFrame, key: str, columns: dict[str, str],
-                           lg_k: int = 14, exact_below: int = 2000) -> DataFrame:
-    """Distinct non-null values of each column per ``key`` group, estimated with
-    HLL sketches of 2**``lg_k`` buckets (relative standard error about
-    1.04 / 2**(lg_k / 2), 0.8% for the default) and made exact for the groups
-    whose estimate is below ``exact_below``.
-
-    The sketch is a partial aggregate of fixed size, so a hot group costs no
-    more shuffle than a cold one. Groups small in any column are then counted
-    exactly by one second, narrow pass: a semi join keeps only their rows
-    (adaptive execution broadcasts the list of small groups when its measured
-    size allows) and a (group, value) aggregation counts them, which moves at
-    most the small groups' distinct values. ``columns`` maps output names to
-    input columns.
+                           lg_k: int = 14) -> DataFrame:
+    """Rows and distinct non-null values of each column per ``key`` group.
+
+    Theta sketches count exactly up to 2**``lg_k`` values and estimate beyond,
+    with a relative standard error of about 1 / 2**(lg_k / 2), 0.8% for the
+    default. They are partial aggregates of bounded size, so a hot group costs
+    no more shuffle than a cold one. ``columns`` maps output names to input
+    columns.
     """
-    est = df.groupBy(key).agg(
+    return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).alias(out) for out, c in columns.items()])
-    small_any = None
-    for out in columns:
-        cond = F.col(out) < exact_below
-        small_any = cond if small_any is None else small_any | cond
-    small = est.filter(small_any).select(key)
-    exact = (_null_safe_join(df.select(key, *columns.values()), small, key, "left_semi")
-             .groupBy(key).agg(*[F.countDistinct(c).alias(f"_exact_{out}")
-                                 for out, c in columns.items()]))
-    result = _null_safe_join(est, exact, key, "left")
-    return result.select(key, "_rows", *[
-        F.when(F.col(out) < exact_below, F.col(f"_exact_{out}")).otherwise(F.col(out)).alias(out)
-        for out in columns])
+        *[F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_k)).alias(out) for out, c in columns.items()])
 
 
 def device_breakdown_approx(views: DataFrame, lg_k: int = 14) -> DataFrame:
     """Device breakdown with sketch-based distinct counts for very large tables.
 
     View counts are exact; session and customer counts have a relative
-    standard error under 1% and are exact for groups of fewer than 2,000
-    values. The sketches are order-independent and mergeable.
+    standard error under 1% and are exact for small groups. The sketches are
+    order-independent and mergeable.
     """
     counts = approx_distinct_counts(
         views, "device_type", {"sessions": "session_id", "unique_customers": "customer_id"},

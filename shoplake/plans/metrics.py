@@ -32,8 +32,7 @@ def consumed_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def throughput(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    return M.throughput(read_messages(spark, base_dir, columns=("broker_ts",)),
-                        _validity(spark, base_dir))
+    return M.throughput(C.validate_all(read_messages(spark, base_dir), other_topics=True))
 
 
 def failure_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,6 +88,10 @@ def consumer_lag_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.consumer_lag_by_topic(_table(spark, base_dir, "lag_samples"))
 
 
+def consumer_lag_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.consumer_lag_alerts(_table(spark, base_dir, "group_offsets"))
+
+
 def active_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.active_topics(_table(spark, base_dir, "lag_samples"))
 

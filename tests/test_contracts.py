@@ -15,7 +15,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.functions.payload import plain_decimal
 from shoplake.operators import contracts as C
+from shoplake.plans import contracts as plans
 from shoplake.sources.tables import read_messages
 
 AS_OF = dt.datetime(2026, 3, 4, 12, 0, 0)
@@ -107,6 +109,44 @@ def test_order_edge_cases(spark):
     assert got[20][0]
 
 
+def test_only_decimal_text_is_a_price(spark):
+    texts = ["12.5", " 3 ", "1e3", ".5", "12.5d", "0x1p3", "NaN", "", "7f"]
+    out = _validate(spark, C.ORDER_PLACED, [order(price=t) for t in texts])
+    assert [r.price for r in out] == [12.5, 3.0, 1000.0, 0.5] + [None] * 5
+
+
+def test_times_name_no_zone(spark):
+    texts = ["2026-03-04T10:00:00Z", "2026-03-04 10:00", "2026-03-04T10:00:00 Europe/Paris", "2026-03-04T10:00:00UTC"]
+    out = _validate(spark, C.ORDER_PLACED, [order(timestamp=t) for t in texts])
+    assert [r.valid for r in out] == [True, True, False, False]
+
+
+def test_last_repeated_key_counts(spark):
+    text = json.dumps(order(quantity=1))
+    (row,) = _validate(spark, C.ORDER_PLACED, [text[:-1] + ', "quantity": 500}'])
+    assert row.errors == ["quantity"]
+
+
+def test_prices_print_without_exponent(spark):
+    values = [1e7, 12345678.25, 5e-4, -1.5e-5, 1.25, 0.0, 1e22, 123456789012.0, float("nan"), float("-inf")]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    got = [r.t for r in df.select("i", plain_decimal(F.col("x")).alias("t")).orderBy("i").collect()]
+    assert got == ["10000000.0", "12345678.25", "0.0005", "-0.000015", "1.25", "0.0", "1" + "0" * 22 + ".0",
+                   "123456789012.0", "NaN", "-Infinity"]
+
+
+def test_a_users_rule_joins_the_contract(spark, sf_dir):
+    ruled = C.PAGE_VIEW.with_rule("page_url", plans.PRODUCT_PAGE)
+    payloads = [view(), view(page_url="/products/p2"), view(page_url="/products/p-5?a=1"), view(product_id=3),
+                view(page_url=None), view(page_url="/", device_type="tv"), "[]"]
+    assert [r.errors for r in _validate(spark, ruled, payloads)] == [
+        [], ["page_url"], ["page_url"], ["product_id"], ["page_url"], ["device_type", "page_url"], ["value"]]
+    assert all(f.rule is None for f in C.PAGE_VIEW.fields)
+    plain = {(r.partition, r.offset): set(r.errors) for r in plans.validate_page_views(spark, sf_dir).collect()}
+    for r in plans.custom_rules(spark, sf_dir).collect():
+        assert plain[r.partition, r.offset] == set(r.errors) - ({"page_url"} - plain[r.partition, r.offset])
+
+
 def test_generated_order_ids_are_unique(spark):
     out = _validate(spark, C.ORDER_PLACED, [order() for _ in range(50)])
     ids = [r.order_id for r in out]

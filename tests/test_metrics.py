@@ -77,6 +77,33 @@ def test_counter_rate_example(spark):
     assert r.increase == 70.0 and round(r.rate, 4) == 1.5556
 
 
+def test_rates_fall_into_their_minutes(spark):
+    # 60 valid and 30 rejected events, one each second from 12:00:15 on.
+    events = _validity(spark, [True] * 60 + [False] * 30, T0 + dt.timedelta(seconds=15))
+    first, second = T0, T0 + dt.timedelta(minutes=1)
+    assert sorted(map(tuple, M.produced_rate(events).collect())) == [
+        (first, "orders.placed", 0.75), (second, "orders.placed", 0.25)]
+    assert list(map(tuple, M.failure_rate(events).collect())) == [(second, "order_placed", 30.0)]
+    assert sorted(map(tuple, M.valid_vs_invalid(events).collect())) == [(first, 0.75, 0.0), (second, 0.25, 0.5)]
+    dead = events.limit(15).select("topic", "partition", "offset", "broker_ts",
+                                   F.lit(None).cast("boolean").alias("valid"), "event_type")
+    assert sorted(map(tuple, M.throughput(events.unionByName(dead)).collect())) == [
+        (first, 0.75, 1.0), (second, 0.25, 0.75)]
+
+
+def test_lag_alerts(spark):
+    def samples(topic, lags):
+        return [(T0 + dt.timedelta(seconds=15 * i), "g", topic, 0, 5, 5 + lag) for i, lag in enumerate(lags)]
+
+    rows = samples("a", [900, 1000, 12000, 999, 1500]) + samples("b", [0, 999]) + samples("c", [10000])
+    df = spark.createDataFrame(rows + rows[:3], "ts timestamp, consumer_group string, topic string, "
+                                                "partition long, committed_offset long, end_offset long")
+    at = [T0 + dt.timedelta(seconds=15 * i) for i in range(5)]
+    got = sorted(tuple(r)[1:] for r in M.consumer_lag_alerts(df).collect())
+    assert got == [("a", 0, at[1], at[3], 12000, "red"), ("a", 0, at[4], None, 1500, "yellow"),
+                   ("c", 0, at[0], None, 10000, "red")]
+
+
 def test_dlq_size_never_decreases(spark, sf_dir):
     rows = J.dlq_size(spark, sf_dir).orderBy("hour_start").collect()
     totals = [r.total for r in rows]
@@ -123,6 +150,16 @@ def test_health_labels(spark):
     assert got == ["green", "yellow", "red", "red", "yellow", "green", "green", "red", "green", "red"]
 
 
+def test_landing_lateness_example(spark):
+    landed = spark.createDataFrame(
+        [(t, "2026", "03", "04", "12") for t in (
+            "2026-03-04T11:59:30", "2026-03-04T12:00:00", "2026-03-04T12:30:00+02:00",
+            "2026-03-04T10:00:00 Europe/Paris", None)],
+        "timestamp string, year string, month string, day string, hour string")
+    (row,) = M.landing_lateness({"page_views": landed}).collect()
+    assert (row.rows, row.unparsed, row.late_rows, row.max_delay_seconds) == (5, 2, 2, 5400.0)
+
+
 def test_landing_lateness_counts_rows(spark, sf_dir):
     from shoplake.sources.tables import read_table
     out = J.landing_lateness(spark, sf_dir).collect()

@@ -47,6 +47,12 @@ def test_one_scan_per_suite(spark, sf_dir):
     assert scans(text) == 3
 
 
+@pytest.mark.parametrize("job", [metrics.throughput, metrics.dlq_size, reports.device_breakdown_approx],
+                         ids=lambda job: job.__name__)
+def test_one_scan(spark, sf_dir, job):
+    assert scans(plan_text(job(spark, sf_dir))) == 1
+
+
 def test_message_dedup_is_hashed_and_pruned(spark, sf_dir):
     text = plan_text(contracts.validate_orders(spark, sf_dir))
     assert "SortAggregate" not in text and "HashAggregate" in text
