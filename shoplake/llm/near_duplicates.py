@@ -202,8 +202,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     sets = filled.groupBy("n", "digest", "check").agg(F.min("id").alias("head"), F.first("bands").alias("bands"))
     keys = saved(sets.select("head", F.explode("bands").alias("key")), "band-keys")
     centres = keys.groupBy("key").agg(F.min("head").alias("centre"), F.max("head").alias("last"))
-    similar = (keys.join(centres.where("centre < last").select("key", "centre"), "key")
-               .where("head != centre").select(F.col("head").alias("a"), F.col("centre").alias("b")).distinct())
+    # A set meets one centre per band at most. All of these are tied to the least
+    # one: sets with the same centres then share their edges, save one each.
+    met = (keys.join(centres.where("centre < last").select("key", "centre"), "key").where("head != centre")
+           .groupBy("head").agg(F.min("centre").alias("least"), F.collect_set("centre").alias("centres")))
+    similar = (met.select(F.explode(F.array_append("centres", F.col("head"))).alias("a"), F.col("least").alias("b"))
+               .where("a != b").distinct())
     clusters = components(similar)
 
     heads = filled.select("id", "n").groupBy("id").agg(F.max("n").alias("n"))
