@@ -545,3 +545,28 @@ def topic_records(messages: DataFrame, as_of: str | Column = "broker_ts") -> Dat
         F.when(valid, F.col("topic")).otherwise(F.lit(DLQ_TOPIC)).alias("topic"),
         F.when(valid, event).otherwise(dead).alias("value"),
         topic_event_type().alias("event_type"), valid.alias("valid"), headers.alias("headers"))
+
+
+def payload_fields(messages: DataFrame) -> DataFrame:
+    """Per topic, field and JSON type: the messages holding it, and when they first and last arrived.
+
+    Shows where producers drift from the contracts. ``declared`` tells whether
+    the topic's events have the field, whatever its type. Messages that are no
+    JSON object share one row per topic, without field and type.
+    """
+    known = {c.topic: c.names for c in CONTRACTS} | {DLQ_TOPIC: ["event_type", "error"]}
+    payload = P.parse_payload("value")
+    entries = F.transform(F.map_entries(payload), lambda e: F.struct(
+        e["key"].alias("field"), P.variant_type(e["value"]).alias("kind")))
+    nothing = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("kind")))
+    found = messages.select("topic", "broker_ts", F.inline(F.coalesce(entries, nothing)))
+    kind = F.col("kind")
+    json_type = (F.when(P.is_number(kind), "number").when(kind == "VOID", "null").when(kind.startswith("OBJECT"), "object")
+                 .when(kind.startswith("ARRAY"), "array").otherwise(F.lower(kind)))
+    declared = F.lit(False)
+    for topic, names in known.items():
+        declared = F.when(F.col("topic") == topic, F.coalesce(F.col("field").isin(names), F.lit(False))).otherwise(declared)
+    return (found.groupBy("topic", "field", json_type.alias("json_type"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("broker_ts").alias("first_seen"),
+                 F.max("broker_ts").alias("last_seen"))
+            .select("topic", "field", "json_type", declared.alias("declared"), "messages", "first_seen", "last_seen"))

@@ -94,3 +94,35 @@ SELECT * FROM orders_placed
 UNION ALL BY NAME SELECT * FROM orders_shipped
 UNION ALL BY NAME SELECT * FROM page_views
 """
+
+ORDER_FULFILMENT_SQL = """
+WITH placed AS (
+  SELECT order_id, min(TRY_CAST("timestamp" AS TIMESTAMPTZ)) AS first
+  FROM orders_placed WHERE order_id IS NOT NULL GROUP BY 1),
+sent AS (
+  SELECT order_id, min(TRY_CAST("timestamp" AS TIMESTAMPTZ)) AS sent, true AS shipped
+  FROM orders_shipped GROUP BY 1),
+waits AS (
+  SELECT CAST(first AS DATE) AS order_date, shipped, (epoch_us(sent) - epoch_us(first)) / 3.6e9 AS hours
+  FROM placed LEFT JOIN sent USING (order_id)),
+ranked AS (
+  SELECT *, count(hours) OVER (PARTITION BY order_date) AS n,
+         row_number() OVER (PARTITION BY order_date ORDER BY hours NULLS LAST) AS place
+  FROM waits)
+SELECT order_date, count(*) AS orders, count(shipped) AS shipped, count(*) - count(shipped) AS waiting,
+       avg(hours) AS mean_hours, max(hours) FILTER (place = (9 * n + 9) // 10) AS p90_hours
+FROM ranked GROUP BY 1
+"""
+
+SALES_BY_DEVICE_SQL = """
+WITH lines AS (
+  SELECT row_number() OVER () AS line, customer_id, TRY_CAST("timestamp" AS TIMESTAMPTZ) AS bought, price, quantity
+  FROM (SELECT DISTINCT * EXCLUDE (year, month, day, hour) FROM orders_placed)),
+views AS (
+  SELECT customer_id, TRY_CAST("timestamp" AS TIMESTAMPTZ) AS viewed, min(device_type) AS device_type
+  FROM page_views GROUP BY 1, 2 HAVING viewed IS NOT NULL)
+SELECT device_type, count(*) AS order_lines, count(DISTINCT l.customer_id) AS customers,
+       CAST(sum(CAST(price AS DECIMAL(24,6)) * CAST(quantity AS DECIMAL(10,0))) AS DOUBLE) AS revenue
+FROM lines l ASOF LEFT JOIN views v ON l.customer_id = v.customer_id AND l.bought >= v.viewed
+GROUP BY 1
+"""

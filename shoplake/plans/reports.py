@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import reports
+from shoplake.operators import journeys, reports
 from shoplake.session import configure
 from shoplake.sources.tables import read_table
 
@@ -72,3 +72,13 @@ def union_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
     orders, shipments, views = _tables(spark, base_dir, "orders_placed", "orders_shipped",
                                        "page_views")
     return reports.union_by_name(orders, shipments, views)
+
+
+def order_fulfilment(spark: SparkSession, base_dir: str) -> DataFrame:
+    orders, shipments = _tables(spark, base_dir, "orders_placed", "orders_shipped")
+    return journeys.order_fulfilment(orders, shipments)
+
+
+def sales_by_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    orders, views = _tables(spark, base_dir, "orders_placed", "page_views")
+    return journeys.sales_by_device(orders, views)

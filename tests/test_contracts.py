@@ -424,3 +424,18 @@ def test_fill_defaults_matches_brute_force(spark, sf_dir):
         if not is_order:
             assert g.order_id is None
     assert count == len(got)
+
+
+def test_payload_fields_show_what_arrives(spark):
+    # Made-up payloads of every JSON type, one repeated key and three that are no objects.
+    values = ['{"price": 1, "extra": {"a": 1}}', '{"price": NaN, "extra": [1]}', '{"price": "1", "Price": true}',
+              '{"price": 1, "price": null}', "{}", "[1]", None, '{"price": 1']
+    rows = [("orders.placed", 0, i, dt.datetime(2026, 3, 4, 10, i), v) for i, v in enumerate(values)]
+    rows.append(("orders.dlq", 0, 0, dt.datetime(2026, 3, 4, 10), '{"error": "e"}'))
+    found = C.payload_fields(spark.createDataFrame(
+        rows, "topic string, partition int, offset long, broker_ts timestamp, value string"))
+    assert {tuple(r)[:5] for r in found.collect()} == {
+        ("orders.placed", "price", "number", True, 2), ("orders.placed", "price", "string", True, 1),
+        ("orders.placed", "price", "null", True, 1), ("orders.placed", "Price", "boolean", False, 1),
+        ("orders.placed", "extra", "object", False, 1), ("orders.placed", "extra", "array", False, 1),
+        ("orders.placed", None, None, False, 3), ("orders.dlq", "error", "string", True, 1)}

@@ -22,6 +22,8 @@ CASES = [
     (jobs.category_summary, reports_sql.CATEGORY_SUMMARY_SQL),
     (jobs.device_counts, reports_sql.DEVICE_COUNTS_SQL),
     (jobs.union_by_name, reports_sql.UNION_BY_NAME_SQL),
+    (jobs.order_fulfilment, reports_sql.ORDER_FULFILMENT_SQL),
+    (jobs.sales_by_device, reports_sql.SALES_BY_DEVICE_SQL),
 ]
 
 
