@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.license_texts import LICENSES, NAMES
 
-COPYRIGHT_LINE = r"(?im)^\W*(copyright\s*(\(c\)|©|\d)|©|\(c\)\s*\d|all rights reserved|the .{1,40} licen[cs]e( \(.*\))?$).*$"
+COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\r\n]*(copyright\s*(\(c\)|©|[\d\[{<])|©|\(c\)\s*\d|all rights reserved).*$")
+#: Lines before a licence's body: its title, version and address, and copyright lines without a year.
+HEADING = (r"(?i)\A([^\p{L}\p{N}]*+(.{0,60}\blicen[cs]e\b([^\p{L}\p{N}\r\n]*\(.{1,40}\))?(,? *v(ersion|\.)? *\d.{0,30})?"
+           r"|zero.clause bsd|version \d.{0,40}|https?://\S+|copyright .*|creative commons legal code|cc0 1\.0 universal"
+           r"|(creative commons )?attribution.{0,40} 4\.0 international)[^\p{L}\p{N}\r\n]*\R){1,9}")
 
 #: Words that mean the same, as they stand once punctuation is gone.
 EQUIVALENT = [
@@ -31,8 +35,8 @@ def canonical(text: Column) -> Column:
     # A pattern is only tried on texts that can match it, as most texts hold no licence.
     lower = F.lower(text)
     marked = F.contains(lower, F.lit("copyright")) | F.contains(lower, F.lit("(c)")) | F.contains(
-        lower, F.lit("©")) | F.contains(lower, F.lit("rights reserved")) | lower.rlike("licen[cs]e")
-    bare = F.when(marked, F.regexp_replace(text, COPYRIGHT_LINE, "")).otherwise(text)
+        lower, F.lit("©")) | F.contains(lower, F.lit("rights reserved")) | lower.rlike("licen[cs]e|clause bsd")
+    bare = F.when(marked, F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, ""), HEADING, "")).otherwise(text)
     plain = F.trim(F.regexp_replace(F.lower(bare), r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in EQUIVALENT:
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))

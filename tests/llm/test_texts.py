@@ -169,6 +169,24 @@ def test_licenses(spark):
     assert got[20][0] == "MIT" and got[21] == (None, []) and got[22] == (None, ["MIT"]) and LICENSES
 
 
+def test_licenses_with_usual_headings(spark):
+    # Made-up holders; the headings are those that licence files usually have.
+    headings = [("MIT", "MIT License\n\nCopyright (c) 2001 A. Nobody"), ("MIT", "The MIT License (MIT)\r\n\r\nCopyright © 2001 A"),
+                ("MIT", "# MIT License\n\nCopyright A. Nobody and others"), ("MIT", "Copyright 2001 A. Nobody\n\nMIT License"),
+                ("ISC", "ISC License\n\nCopyright (c) 2001, A. Nobody"), ("ISC", "The ISC License"),
+                ("0BSD", "BSD Zero Clause License\n\nCopyright (c) 2001 A"), ("0BSD", "Zero-Clause BSD\n============="),
+                ("BSD-2-Clause", "BSD 2-Clause License\n\nCopyright (c) 2001, A. Nobody\nAll rights reserved."),
+                ("BSD-3-Clause", 'BSD 3-Clause "New" or "Revised" License\n\nCopyright (c) 2001, A\nAll rights reserved.'),
+                ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2001, A. Nobody")]
+    bodies = dict(LICENSES)
+    rows = [(i, f"{heading}\n\n{bodies[name]}\n") for i, (name, heading) in enumerate(headings)]
+    rows += [(100, "中文\nCopyright (c) 2001 A\n\n" + MIT), (101, MIT + "\nAnother License\n"), (102, "MIT License")]
+    got = {r.doc_id: (r.license, r.notices) for r in
+           licenses.find_licenses(texts(spark, rows), licenses.known_licenses(spark)).collect()}
+    assert [got[i][0] for i in range(len(headings))] == [name for name, _ in headings]
+    assert got[100][0] is None and got[101][0] is None and got[102] == ("MIT", ["MIT"])
+
+
 def test_language_and_toxicity_on_held_out_rows(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     docs = read_table(spark, base, "documents")
