@@ -1,4 +1,12 @@
-"""Licence texts and notices that the licence scan knows, under their SPDX identifiers."""
+"""Licence texts and notices that the licence scan knows, under their SPDX identifiers.
+
+Long licences are in ``license_files``, one file each.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
 
 AS_IS = '''THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
 IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
@@ -43,7 +51,7 @@ WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEM
 COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.'''
 
-#: Whole licences, without the title and copyright lines that the scan ignores.
+#: Short whole licences, without the title and copyright lines that the scan ignores.
 LICENSES = [
     ("MIT", MIT),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
@@ -55,12 +63,40 @@ LICENSES = [
     ("BSD-3-Clause", BSD_CONDITIONS + BSD_ENDORSEMENT + BSD_DISCLAIMER),
 ]
 
+#: Passages that copies of a licence have in another wording or leave out.
+WORDINGS = [
+    (r"51 Franklin\s+Street,\s+Fifth\s+Floor,\s+Boston,\s+MA\s+02110-1301,?\s+USA", other) for other in (
+        "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA")
+] + [
+    (r"https://", "http://"),
+    (r"http://www.gnu.org/licenses/why-not-lgpl", "http://www.gnu.org/philosophy/why-not-lgpl"),
+    (r"(?m)^[123]\. (?=Redistributions|Neither)", "* "),
+    # What follows the terms tells how to apply them.
+    (r"(?s)(?<=END OF TERMS AND CONDITIONS).*", ""),
+    (r"(?s)END OF TERMS AND CONDITIONS.*", ""),
+    # Creative Commons puts its advice around the licence proper.
+    (r"(?s)^.*?(?=Creative Commons \S+ 4\.0 International Public\s+License\s+By exercising)", ""),
+    (r"(?s)=+\s+Creative Commons is not a party to its public.*", ""),
+]
+
+
+def whole_licenses() -> list[tuple[str, str]]:
+    """(license, text) of every whole licence, in each of its usual wordings."""
+    long = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files(__package__).joinpath(
+        "license_files").iterdir() if f.name.endswith(".txt")]
+    found = set(LICENSES + long)
+    for passage, other in WORDINGS:
+        found |= {(name, re.sub(passage, other, text)) for name, text in found}
+    return sorted(found)
+
+
 #: Names by which one-line notices call a licence, as in "Released under the MIT License".
 NAMES = [
     ("MIT", "MIT License"), ("MIT", "MIT"),
     ("Apache-2.0", "Apache License, Version 2.0"), ("Apache-2.0", "Apache License 2.0"), ("Apache-2.0", "Apache-2.0"),
     ("GPL-2.0-only", "GNU General Public License, version 2"), ("GPL-2.0-only", "GPLv2"),
     ("GPL-3.0-only", "GNU General Public License, version 3"), ("GPL-3.0-only", "GPLv3"),
+    ("LGPL-2.1-only", "GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0-only", "GNU Lesser General Public License, version 3"),
     ("AGPL-3.0-only", "GNU Affero General Public License, version 3"),
     ("MPL-2.0", "Mozilla Public License, version 2.0"), ("MPL-2.0", "Mozilla Public License 2.0"),

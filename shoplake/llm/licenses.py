@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.license_texts import LICENSES, NAMES
+from shoplake.llm.license_texts import NAMES, whole_licenses
 
 COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\r\n]*(copyright\s*(\(c\)|©|[\d\[{<])|©|\(c\)\s*\d|all rights reserved).*$")
 #: Lines before a licence's body: its title, version and address, and copyright lines without a year.
@@ -45,7 +45,7 @@ def canonical(text: Column) -> Column:
 
 def known_licenses(spark) -> DataFrame:
     """(license, digest) of the known texts and notices."""
-    rows = spark.createDataFrame(LICENSES + [(i, f"Licensed under the {name}") for i, name in NAMES],
+    rows = spark.createDataFrame(whole_licenses() + [(i, f"Licensed under the {name}") for i, name in NAMES],
                                  "license string, text string")
     return rows.select("license", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct()
 

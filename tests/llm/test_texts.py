@@ -187,6 +187,24 @@ def test_licenses_with_usual_headings(spark):
     assert got[100][0] is None and got[101][0] is None and got[102] == ("MIT", ["MIT"])
 
 
+def test_long_licenses(spark):
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_files")
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"]
+    bodies = []
+    for name in names:
+        with open(os.path.join(folder, f"{name}.txt"), encoding="utf-8") as file:
+            bodies.append(file.read())
+    # Made-up copies: whole, without the advice after the terms, with the project's own copyright line, and changed.
+    rows = [(i, text) for i, text in enumerate(bodies)]
+    rows += [(100 + i, text.split("END OF TERMS AND CONDITIONS")[0]) for i, text in enumerate(bodies[:4])]
+    rows += [(200, bodies[0].replace("Copyright [yyyy] [name of copyright owner]", "Copyright 2001 A. Nobody")),
+             (201, bodies[2].replace("https:", "http:")), (202, bodies[0].replace("perpetual", "yearly"))]
+    got = {r.doc_id: r.license for r in
+           licenses.find_licenses(texts(spark, rows), licenses.known_licenses(spark)).collect()}
+    assert [got[i] for i in range(len(names))] == names and [got[100 + i] for i in range(4)] == names[:4]
+    assert (got[200], got[201], got[202]) == ("Apache-2.0", "GPL-3.0-only", None)
+
+
 def test_language_and_toxicity_on_held_out_rows(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     docs = read_table(spark, base, "documents")
