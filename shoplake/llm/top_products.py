@@ -70,7 +70,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, row_id: str
     go to the smaller id. Queries are the rows that ``is_query`` holds for. A
     vector that is null or empty, has a null or non-finite component or no id
     takes no part. Shorter vectors count as filled up with zeros. A row is not
-    compared with rows of its own id; other repeated vectors all count.
+    compared with rows of its own id; other repeated vectors all count. Of several
+    query rows with one id a single one asks, that of the smallest packed vector.
     """
     whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
     usable = (F.col(row_id).isNotNull() & (F.size(vector) > 0)
@@ -135,7 +136,10 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, row_id: str
     parts = max(1, -(-count // (8 * RING_ROWS)))
     rings = saved(keys.repartitionByRange(parts, "pivot", "distance", "id").sortWithinPartitions("pivot", "distance")
                   .mapInArrow(blocks(RING_ROWS), block), "rings")
-    asking = saved(keys.where("asks").repartitionByRange(parts, "pivot", "distance", "id")
+    # Repeated query rows would share the ranks of one id among copies of the same results.
+    questions = keys.where("asks").groupBy("id").agg(F.min(F.struct("packed", "asks", "pivot", "distance")).alias("q"))
+    questions = questions.select("id", "q.asks", "q.pivot", "q.distance", "q.packed")
+    asking = saved(questions.repartitionByRange(parts, "pivot", "distance", "id")
                    .sortWithinPartitions("pivot", "distance").mapInArrow(blocks(QUERY_ROWS), block), "queries")
 
     def first_worst(ids: np.ndarray, v: np.ndarray) -> np.ndarray:

@@ -161,6 +161,13 @@ def test_top_products_equal_brute_force(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_top_products_of_repeated_queries(spark):
+    rows = [(i, [float(i % 7), float(i % 5), 1.0]) for i in range(60)]
+    find = lambda rows: sorted(tuple(r) for r in top_products.top_products(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=6).collect())
+    assert find(rows + rows[:1] * 3) == find(rows)
+
+
 def test_licenses(spark):
     rows = ODD + [(20, "The MIT Licence\n\nCopyright (c) 2001 A. Nobody\n\n" + MIT.upper().replace(",", " ,")),
                   (21, MIT + " Except on Sundays."), (22, "x\nReleased under the MIT License.")]
