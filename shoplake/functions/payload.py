@@ -10,8 +10,8 @@ four cases an event contract must tell apart for every field:
 
 Spark's JSON reader accepts the bare ``NaN`` and ``Infinity`` literals that
 Python writes, so such payloads still parse and only their price is rejected.
-A payload that is not a JSON object (truncated text, an array, null) gives a
-null map. Everything here is a built-in expression, so it runs inside
+A payload that is not a JSON object (truncated text, an array, null, an object
+with more text after it) gives a null map. Everything here is a built-in expression, so it runs inside
 whole-stage code generation with no Python in the loop.
 """
 
@@ -37,13 +37,23 @@ _DIGITS = r"^-?[0-9]+$"
 
 
 def parse_payload(value: str | Column) -> Column:
-    """JSON text to ``map<string, variant>``; null unless the text is an object.
+    """JSON text to ``map<string, variant>``; null unless the text is one JSON object and nothing else.
+
+    Spark's reader stops at the end of the first value and ignores what follows.
+    So the text is read as the only element of a list that a second list must
+    follow, with a number in it that depends on the text. Text after the object
+    breaks that form.
 
     Of a repeated key the last value counts. The JSON reader keeps every entry,
     so the map is built again under the session's last-wins policy.
     """
     c = F.col(value) if isinstance(value, str) else value
-    return F.map_from_entries(F.map_entries(F.from_json(c, PAYLOAD_TYPE)))
+    mark = F.xxhash64(c)
+    framed = F.concat(F.lit("[["), c, F.lit('],[{"mark":'), mark.cast("string"), F.lit("}]]"))
+    lists = F.from_json(framed, f"array<array<{PAYLOAD_TYPE}>>", {"allowSingleQuotes": "false"})
+    alone = ((F.size(lists) == 2) & (F.size(lists[0]) == 1)
+             & (F.try_variant_get(lists[1][0]["mark"], "$", "bigint") == mark))
+    return F.when(alone, F.map_from_entries(F.map_entries(lists[0][0])))
 
 
 def is_object(payload: Column) -> Column:

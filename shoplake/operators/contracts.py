@@ -467,14 +467,13 @@ def normalize_price(messages: DataFrame) -> DataFrame:
 
     Only order messages whose value is an object with a finite price above 0.
     """
-    payload = P.parse_payload(F.col("value"))
-    ok, price = P.as_number(P.raw(payload, "price"))
-    return (messages.filter(F.col("topic") == ORDER_PLACED.topic)
-            .select("partition", "offset", F.when(ok, price).alias("price_in"))
-            .filter(F.col("price_in").isNotNull() & P.is_finite(F.col("price_in"))
-                    & (F.col("price_in") > 0))
-            .select("partition", "offset", "price_in",
-                    P.round_half_even_2(F.col("price_in")).alias("price")))
+    parsed = (messages.filter(F.col("topic") == ORDER_PLACED.topic)
+              .select("partition", "offset", P.raw(P.parse_payload("value"), "price").alias("_price")))
+    ok, price = P.as_number(F.col("_price"))
+    read = parsed.select("partition", "offset", F.when(ok, price).alias("price_in"))
+    accepted = F.coalesce(P.is_finite(F.col("price_in")) & (F.col("price_in") > 0), F.lit(False))
+    return rows_where(read, accepted, ["partition", "offset", "price_in",
+                                       P.round_half_even_2(F.col("price_in")).alias("price")])
 
 
 def event_line(contract: Contract, extra: list[Column] | None = None) -> Column:
@@ -525,6 +524,8 @@ def routed_lines(messages: DataFrame, as_of: str | Column = "broker_ts") -> Data
 
 
 SOURCE_HEADERS = ("source_topic", "source_partition", "source_offset")
+#: Topic records as a file-backed topic sink holds them.
+RECORD_SCHEMA = "value string, headers array<struct<key: string, value: binary>>, topic string"
 
 
 def topic_records(messages: DataFrame, as_of: str | Column = "broker_ts") -> DataFrame:

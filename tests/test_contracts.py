@@ -6,7 +6,9 @@ compares every distinct message of the stored broker log with the Spark result.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import json
 import math
 import os
@@ -439,3 +441,26 @@ def test_payload_fields_show_what_arrives(spark):
         ("orders.placed", "price", "null", True, 1), ("orders.placed", "Price", "boolean", False, 1),
         ("orders.placed", "extra", "object", False, 1), ("orders.placed", "extra", "array", False, 1),
         ("orders.placed", None, None, False, 3), ("orders.dlq", "error", "string", True, 1)}
+
+
+@pytest.mark.parametrize("text", [
+    "{'a': 1}", '{"a": 1} and more', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1}]', '{"a": 1}] {}', '{"a": 1}]]',
+    '{"a": 1}],[{"mark": 1}', '{"a": 1}, "b": 2', '[{"a": 1}]', "[]", "7", '"text"', "null", "", '{"a": 1', None])
+def test_only_one_json_object_is_an_event(spark, text):
+    # Made-up payloads that are deliberately no single JSON object.
+    (row,) = _validate(spark, C.PAGE_VIEW, [text])
+    assert (row.valid, row.errors) == (False, ["value"])
+
+
+def test_json_as_python_writes_it(spark):
+    text = ' {"price": NaN, "quantity": 2, "category": "home", "customer_id": "c", "product_id": "p"}\n'
+    (row,) = _validate(spark, C.ORDER_PLACED, [text])
+    assert row.errors == ["price"]
+
+
+def test_price_is_parsed_once(spark, small_dir):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        plans.normalize_price(spark, small_dir).explain(mode="formatted")
+    steps = [line for line in out.getvalue().splitlines() if "from_json" in line]
+    assert len(steps) <= 2  # one step as input and output of its stage
