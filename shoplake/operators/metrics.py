@@ -241,7 +241,7 @@ def write_latency_approx_quantiles(writes: DataFrame, accuracy: int = 10000) ->
                                          for i, n in enumerate(("p50", "p95", "p99"))]))
 
 
-OBJECT_KEY = r"^([^/]+)/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/hour=([0-9]{2})/[^/]+\.json$"
+OBJECT_KEY = r"^([^/]+)/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/hour=([0-9]{2})/[^/]+\.(json|txt)$"
 
 
 def lake_inventory(writes: DataFrame) -> DataFrame:

@@ -117,9 +117,9 @@ def health_status(spark: SparkSession, base_dir: str) -> DataFrame:
     by_topic = consumer_lag_by_topic(spark, base_dir)
     rows = [
         M.health_rows("lag_partition", F.col("ts"),
-                      F.concat_ws(":", F.col("topic"), F.col("partition").cast("string")),
+                      F.concat_ws(":", "consumer_group", "topic", F.col("partition").cast("string")),
                       F.col("lag"), lag),
-        M.health_rows("lag_topic", F.col("ts"), F.col("topic"), F.col("lag"), by_topic),
+        M.health_rows("lag_topic", F.col("ts"), F.concat_ws(":", "consumer_group", "topic"), F.col("lag"), by_topic),
         M.health_rows("quality_score", F.col("window_start"), None, F.col("score"),
                       M.quality_score_from_minutes(minutes)),
         M.health_rows("write_p99", F.col("window_start"), None, F.col("p99"),

@@ -190,3 +190,18 @@ def test_health_rows_equal_the_metrics(spark, sf_dir):
              for r in J.failure_rate(spark, sf_dir).collect()}
     got = {(r.at, r.series): r.value for r in health.filter("metric = 'failures'").collect()}
     assert got == fails
+
+
+def test_lag_series_name_their_group(spark, sf_dir, tmp_path):
+    """Two groups that read one topic keep rows of their own."""
+    import os
+
+    from shoplake.sources.tables import read_table
+    for name in ("event_messages", "lake_writes"):
+        os.symlink(os.path.join(sf_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    lags = read_table(spark, sf_dir, "lag_samples").limit(500)
+    lags.union(lags.withColumn("consumer_group", F.lit("second"))).write.parquet(str(tmp_path / "lag_samples.parquet"))
+    rows = J.health_status(spark, str(tmp_path)).where("metric LIKE 'lag%'").collect()
+    assert len({(r.metric, r.at, r.series) for r in rows}) == len(rows)
+    want = {f"{r.consumer_group}:{r.topic}:{r.partition}" for r in J.consumer_lag(spark, str(tmp_path)).collect()}
+    assert {r.series for r in rows if r.metric == "lag_partition"} == want and any(s.startswith("second:") for s in want)
