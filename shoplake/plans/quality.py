@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import quality as Q
 from shoplake.session import configure, run_dir
+from shoplake.sources.files import exists, move
 from shoplake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -186,27 +187,41 @@ def audit_page_views(spark: SparkSession, base_dir: str) -> DataFrame:
     return _audit(spark, base_dir, "page_views")
 
 
+def save_summaries(summaries: DataFrame, results_root: str) -> None:
+    """Save many audit summaries, each as ``save_summary`` would.
+
+    One write files them all in a folder of this run, from where each record is
+    moved to its place. Only a record that replaces an earlier one is written on its own.
+    """
+    spark = summaries.sparkSession
+    staged = run_dir(spark, "summaries")
+    # The folders' columns repeat two that the records keep.
+    (summaries.select("*", F.col("suite").alias("of"), F.substring("run_date", 1, 10).alias("day"))
+     .repartition("of", "day").write.partitionBy("of", "day").json(staged))
+    filed = spark.read.schema(f"{SUMMARY_SCHEMA}, of string, day string").json(staged)
+    for row in filed.select("of", "day", "success").collect():
+        if not row.success:
+            log.warning("quality suite %s failed for %s", row.of, row.day)
+        folder, path = f"{staged}/of={row.of}/day={row.day}", summary_path(results_root, row.of, row.day)
+        if exists(spark, path):
+            save_summary(read_summaries(spark, folder), path)
+        else:
+            move(spark, folder, path)
+
+
 def quality_result_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit every landed day of every table, save each summary under its suite
     and run time, and read the saved records back with their paths.
 
-    The summaries of all days come from one aggregation per table; only the
-    summary rows (one per suite and day) reach the driver, to name the files.
+    The summaries of all days come from one aggregation per table. Only they,
+    one row per suite and day, reach the driver, to name the files.
     """
     configure(spark)
     base = run_dir(spark, "quality-results")
-    root = f"{base}/ge-results"
-    for suite in Q.SUITES.values():
-        table = read_table(spark, base_dir, suite.name)
-        summaries = Q.daily_summaries(table, suite).cache()
-        for row in summaries.select("run_date", "success").collect():
-            day = row.run_date[:10]
-            save_summary(summaries.filter(F.col("run_date") == row.run_date),
-                         summary_path(root, suite.name, day))
-            if not row.success:
-                log.warning("quality suite %s failed for %s", suite.name, day)
-        summaries.unpersist()
-    saved = read_summaries(spark, f"{root}/*/*.json")
+    save_summaries(suite_summary(spark, base_dir), f"{base}/ge-results")
+    if not exists(spark, f"{base}/ge-results"):
+        return spark.createDataFrame([], f"path string, {SUMMARY_SCHEMA}")
+    saved = read_summaries(spark, f"{base}/ge-results/*/*.json")
     rel = F.regexp_extract(F.input_file_name(), r"(ge-results/[^/]+/[^/]+\.json)/[^/]+$", 1)
     return saved.select(rel.alias("path"), "suite", "run_date", "success", "evaluated",
                         "passed", "failed")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.contracts import RECORD_SCHEMA
 from shoplake.session import configure, run_dir
 from shoplake.streaming import jobs
 from shoplake.streaming.topics import topic_source
@@ -63,7 +64,7 @@ def stream_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_dir(spark, "stream-publish")
     _run(jobs.start_publish(_source(spark, base_dir), f"{run}/checkpoint", path=f"{run}/topics",
                             available_now=True))
-    sent = spark.read.parquet(f"{run}/topics")
+    sent = spark.read.schema(RECORD_SCHEMA).parquet(f"{run}/topics")
 
     def header(name: str):
         return F.filter("headers", lambda x: x["key"] == F.lit(name))[0]["value"].cast("string")

@@ -17,16 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.operators import contracts as C
 from shoplake.operators.metrics import hour_partitions
-from shoplake.sources.lake import LINE_END, PARTITION_DDL, PARTITIONS
+from shoplake.sources.lake import clustered, read_landed
+from shoplake.sources.replacement import PARTITIONS
 from shoplake.sources.tables import DLQ_TOPIC, MESSAGE_KEY
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-#: Messages of one topic partition and hour that one task writes.
-OFFSETS_PER_TASK = 500_000
-
-
 def _state_store(spark: SparkSession) -> None:
     # RocksDB keeps large de-duplication and window state off the JVM heap.
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
@@ -60,19 +57,12 @@ def _start(df: DataFrame, checkpoint: str, *, fmt: str | None = None, path: str
     return w.format(fmt).start(path)
 
 
-def _clustered(rows: DataFrame) -> DataFrame:
-    """Deal a batch out by topic, hour folder and stretch of offsets, so that a
-    folder gets few files while a hot hour is still split."""
-    stretch = F.floor(F.col("offset") / OFFSETS_PER_TASK)
-    return rows.repartition("topic", *PARTITIONS, stretch).select("value", "topic", *PARTITIONS)
-
-
 def start_ingest(messages: DataFrame, root: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Land every distinct message payload verbatim under its topic and the
     UTC hour of its arrival; null payloads land nothing. No event-time
     watermark decides where a row lands: late events land in arrival order."""
     _state_store(messages.sparkSession)
-    rows = _clustered(distinct_stream(messages).filter(F.col("value").isNotNull())
+    rows = clustered(distinct_stream(messages).filter(F.col("value").isNotNull())
                       .select("value", "topic", "partition", "offset",
                               *[c.alias(n) for n, c in hour_partitions("broker_ts").items()]))
     return _start(rows, checkpoint, fmt="text", path=root, partition_by=("topic", *PARTITIONS),
@@ -85,7 +75,7 @@ def start_validate(messages: DataFrame, root: str, checkpoint: str, **trigger) -
     records under the DLQ topic, all in one exactly-once file sink."""
     _state_store(messages.sparkSession)
     lines = C.routed_lines(distinct_stream(messages))
-    rows = _clustered(lines.select(F.col("line").alias("value"), F.col("destination").alias("topic"),
+    rows = clustered(lines.select(F.col("line").alias("value"), F.col("destination").alias("topic"),
                                    "partition", "offset",
                                    *[c.alias(n) for n, c in hour_partitions("broker_ts").items()]))
     return _start(rows, checkpoint, fmt="text", path=root, partition_by=("topic", *PARTITIONS),
@@ -138,7 +128,7 @@ def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines a file sink committed, with topic and partition values as text.
     Reading the sink's root uses its commit log, so files of unfinished
     batches are never seen."""
-    return spark.read.schema(f"value string, topic string, {PARTITION_DDL}").text(root, lineSep=LINE_END)
+    return read_landed(spark, root)
 
 
 def validation_results(spark: SparkSession, root: str) -> DataFrame:
