@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (contamination, language, licenses, near_duplicates, shards, tokens, top_products,
-                          toxicity, warc)
+from shoplake.llm import (contamination, filter_audit, language, licenses, near_duplicates, shards, similar_vectors,
+                          token_alignment, tokens, top_products, toxicity, warc)
 from shoplake.session import run_dir
 from shoplake.sources.tables import read_table
 
@@ -84,3 +84,24 @@ def closest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """The licence that each document is, and those that its lines name."""
     return licenses.find_licenses(read_table(spark, base_dir, "documents"), licenses.known_licenses(spark))
+
+
+def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and classes of embeddings with equal labels and a cosine of 0.93 or more."""
+    return similar_vectors.link_vectors(read_table(spark, base_dir, "embeddings"), at_least=0.93)
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove from each source, at every step of every order."""
+    checked = filter_audit.text_checks(read_table(spark, base_dir, "documents").select("doc_id", "source", "text"))
+    # One row per document, so that a repeated label counts its document once.
+    labels = read_table(spark, base_dir, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    filters = dict(zip("ABCDE", map(F.col, ("short", "repetitive", "capitals", "symbols", "repeated"))))
+    return filter_audit.audit_filters(checked.join(labels, "doc_id", "left"), filters, F.col("source"), {
+        "good_lost": F.col("good") == 1, "toxic_lost": F.col("toxic") == 1})
+
+
+def tokenizer_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how usual their links are."""
+    return token_alignment.align_tokenizers(read_table(spark, base_dir, "documents"))

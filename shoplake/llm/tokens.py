@@ -130,7 +130,58 @@ def piece_starts(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-class Vocabulary:
+class KnownPieces:
+    """Token ids of the pieces of text met so far, by the pieces' hashes.
+
+    A subclass says how new pieces are encoded. ``start`` has hashes, numbers of ids
+    and ids of pieces that are always known.
+    """
+
+    def __init__(self, start: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None) -> None:
+        self.start = start or (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint32))
+        self._forget()
+
+    def encode_new(self, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces ``data[begin:end]``, shortest pieces first, and how many each has."""
+        raise NotImplementedError
+
+    def _forget(self) -> None:
+        """Know no pieces but those of the start."""
+        self.hashes, self.begins = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self._remember(*self.start)
+
+    def _remember(self, hashes: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
+        begins = np.cumsum(lengths) - lengths + len(self.ids)
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.begins, self.lengths = np.insert(self.begins, at, begins[order]), np.insert(self.lengths, at, lengths[order])
+        self.ids = np.concatenate((self.ids, ids.astype(np.uint32)))
+
+    def encode_pieces(self, data: np.ndarray, begins: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts that are cut at ``begins``, and where each text's ids begin (with the end).
+
+        Equal pieces are encoded once.
+        """
+        if len(self.hashes) > REMEMBERED:
+            self._forget()
+        ends = np.append(begins[1:], len(data))
+        hashes, sample, which = np.unique(slice_hashes(data, begins, ends), return_index=True, return_inverse=True)
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        new = np.flatnonzero(self.hashes[place] != hashes) if len(self.hashes) else np.arange(len(hashes))
+        if len(new):
+            new = new[np.argsort((ends - begins)[sample[new]], kind="stable")]
+            ids, lengths = self.encode_new(data, begins[sample[new]], ends[sample[new]])
+            self._remember(hashes[new], lengths, ids)
+        at = np.searchsorted(self.hashes, hashes)
+        sizes = self.lengths[at][which]
+        total = np.concatenate((np.zeros(1, np.int64), np.cumsum(sizes)))
+        ids = self.ids[np.repeat(self.begins[at][which] - total[:-1], sizes) + np.arange(total[-1])]
+        return ids, total[np.searchsorted(begins, offsets)]
+
+
+class Vocabulary(KnownPieces):
     """Token bytes and merge ranks; a token's rank is its id."""
 
     def __init__(self, ranks_file: bytes) -> None:
@@ -147,40 +198,14 @@ class Vocabulary:
         data = np.frombuffer(b"".join(ranks), np.uint8)
         ends = np.cumsum(np.fromiter(map(len, ranks), np.int64, len(ranks)))
         # A token is a piece that needs no merging.
-        self.start = (slice_hashes(data, np.concatenate(([0], ends[:-1])), ends), np.ones(len(ranks), np.int64),
-                      np.array(list(ranks.values()), np.uint32))
-        self._forget()
-
-    def _forget(self) -> None:
-        """Know no pieces but the tokens."""
-        self.hashes, self.begins = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
-        self._remember(*self.start)
+        super().__init__((slice_hashes(data, np.concatenate(([0], ends[:-1])), ends), np.ones(len(ranks), np.int64),
+                          np.array(list(ranks.values()), np.uint32)))
 
-    def _remember(self, hashes: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
-        begins = np.cumsum(lengths) - lengths + len(self.ids)
-        every = np.concatenate((self.hashes, hashes))
-        order = np.argsort(every, kind="stable")
-        self.hashes, self.ids = every[order], np.concatenate((self.ids, ids))
-        self.begins = np.concatenate((self.begins, begins))[order]
-        self.lengths = np.concatenate((self.lengths, lengths))[order]
-
-    def pieces(self, data: np.ndarray, hashes: np.ndarray, begins: np.ndarray,
-               ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where in ``ids`` the ids of distinct pieces ``data[begin:end]`` are, and how many; merges new ones."""
-        if len(self.hashes) > REMEMBERED:
-            self._forget()
-        new = self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] != hashes
-        long = new & (ends - begins > LONG_PIECE)
-        short = new & ~long
-        merged, lengths = self.merge(data, begins[short], ends[short])
-        rest = [self.merge_long(data[a:b].tobytes()) for a, b in zip(begins[long].tolist(), ends[long].tolist())]
-        if new.any():
-            self._remember(np.concatenate((hashes[short], hashes[long])),
-                           np.concatenate((lengths, np.array([len(ids) for ids in rest], np.int64))),
-                           np.concatenate([merged, *rest]).astype(np.uint32))
-        at = np.searchsorted(self.hashes, hashes)
-        return self.begins[at], self.lengths[at]
+    def encode_new(self, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        short = int(np.searchsorted(ends - begins, LONG_PIECE, "right"))
+        merged, lengths = self.merge(data, begins[:short], ends[:short])
+        rest = [self.merge_long(data[a:b].tobytes()) for a, b in zip(begins[short:].tolist(), ends[short:].tolist())]
+        return np.concatenate([merged, *rest]), np.concatenate((lengths, np.array([len(ids) for ids in rest], np.int64)))
 
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each two neighbours form, or ``none``."""
@@ -267,13 +292,7 @@ def encode_slice(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray)
     starts_at = np.flatnonzero((data & 0xC0) != 0x80)
     rows = np.searchsorted(starts_at, offsets[:-1][np.diff(offsets) > 0])
     begins = starts_at[piece_starts(points, rows)]
-    ends = np.append(begins[1:], len(data))
-    hashes, sample, which = np.unique(slice_hashes(data, begins, ends), return_index=True, return_inverse=True)
-    at, lengths = vocabulary.pieces(data, hashes, begins[sample], ends[sample])
-    sizes = lengths[which]
-    total = np.concatenate((np.zeros(1, np.int64), np.cumsum(sizes)))
-    ids = vocabulary.ids[np.repeat(at[which] - total[:-1], sizes) + np.arange(total[-1])]
-    return ids, total[np.searchsorted(begins, offsets)]
+    return vocabulary.encode_pieces(data, begins, offsets)
 
 
 def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:

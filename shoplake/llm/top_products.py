@@ -31,7 +31,7 @@ SLACK = 1e-6
 _NONE = -(1 << 62)
 
 
-def _matrix(column: pa.Array, size: int) -> np.ndarray:
+def matrix(column: pa.Array, size: int) -> np.ndarray:
     """A list column as rows of equal length, filled with zeros."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     lengths = column.value_lengths().to_numpy(zero_copy_only=False)
@@ -88,7 +88,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, row_id: str
         return np.hstack([v, np.sqrt(np.maximum(0, longest - (v * v).sum(axis=1)))[:, None]])
 
     look = rows.sample(min(1.0, 2 * FIRST_LOOK / count), 3).select("id", "v").limit(FIRST_LOOK).toArrow()
-    look_ids, look_vectors = look["id"].to_numpy(), _matrix(look["v"], size)
+    look_ids, look_vectors = look["id"].to_numpy(), matrix(look["v"], size)
     pivots = lifted(look_vectors[:PIVOTS]) if len(look) else np.zeros((1, size + 1))
 
     def distances(points: np.ndarray) -> np.ndarray:
@@ -97,7 +97,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, row_id: str
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            v = _matrix(batch.column(1), size)
+            v = matrix(batch.column(1), size)
             to = distances(lifted(v))
             nearest = to.argmin(axis=1)
             packed = v.astype("<i8" if np.abs(v).max(initial=0) >= 1 << 31 else "<i4")

@@ -2,11 +2,12 @@
 
 Texts arrive as Arrow columns. A slice of rows is treated as one byte array:
 a table lookup marks word bytes, differences give word boundaries, and prefix
-sums of a polynomial give every word's 64-bit hash without a loop per word.
+sums of a polynomial give a word's 64-bit hash without a loop over all words.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,10 @@ import pyarrow as pa
 # arrays. A longer text is handled whole, on its own.
 SLICE_BYTES = 1 << 18
 
+# Longer stretches get a cryptographic hash: there are long texts that a
+# polynomial modulo a power of two can't tell apart, whatever its base.
+_LONG = 32
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.RandomState(7).randint(1, 1 << 62, 256).astype(np.uint64)
@@ -108,7 +113,11 @@ def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     up, down = _powers.upto(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    for i in np.flatnonzero(ends - starts > _LONG).tolist():
+        digest = hashlib.blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes
 
 
 def iter_words(column: pa.Array, word_bytes: np.ndarray) -> Iterator[Words]:

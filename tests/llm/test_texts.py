@@ -229,3 +229,13 @@ def test_models_without_examples(spark):
     assert {r.lang_pred for r in language.identify(docs, network).collect()} == {"und"}
     classifier = toxicity.train_classifier(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert all(r.score < 0.5 for r in toxicity.score_toxicity(docs, classifier).collect())
+
+
+def test_long_words_of_two_letters_stay_apart(spark):
+    """Made-up words whose letters alternate so that sums of powers of any base agree modulo 2^64."""
+    signs = [i.bit_count() % 2 for i in range(1024)]
+    one, two = ("".join("ab"[s ^ swap] for s in signs) for swap in (0, 1))
+    rows = spark.createDataFrame([(1, one), (2, two)], "doc_id long, text string")
+    decoded = {r.doc_id: bytes(r.decoded).decode() for r in tokens.decode(tokens.encode(rows)).collect()}
+    assert decoded == {1: one, 2: two}
+    assert {r.component_id for r in near_duplicates.near_duplicates(rows, words=4, percent=85).collect()} == {1, 2}
