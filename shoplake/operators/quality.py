@@ -165,11 +165,22 @@ def evaluate(df: DataFrame, suite: Suite, group_by: tuple[str, ...] = ()) -> Dat
     rules = [_rule_struct(e, columns) for e in suite.expectations]
     agg = (df.groupBy(*group_by) if group_by else df.groupBy()).agg(F.array(*rules).alias("_r"))
     out = agg.select(*group_by, F.lit(suite.name).alias("suite"), F.inline("_r"))
+    return with_percent(out)
+
+
+def with_percent(results: DataFrame) -> DataFrame:
+    """Add the share of offending values among those that a rule looks at."""
     base = (F.when(F.col("expectation_type") == NOT_NULL, F.col("element_count"))
             .otherwise(F.col("element_count") - F.col("missing_count")))
     pct = F.when(F.col("expectation_type") != EXISTS,
                  F.try_divide(F.col("unexpected_count").cast("double") * 100.0, base.cast("double")))
-    return out.withColumn("unexpected_percent", pct)
+    return results.withColumn("unexpected_percent", pct)
+
+
+def without_existence_counts(results: DataFrame) -> DataFrame:
+    """An existence rule looks at the columns, not the values, so it reports no counts."""
+    return results.withColumns({c: F.when(F.col("expectation_type") != EXISTS, F.col(c))
+                                for c in ("element_count", "missing_count", "unexpected_count")})
 
 
 def value_text(c: Column) -> Column:

@@ -86,9 +86,14 @@ def customer_behavior(orders: DataFrame, views: DataFrame, top: int = 500,
     row per customer first and the fan-out is applied arithmetically, so the
     join is between two per-customer tables and emits one row per customer.
     """
-    o = _customer_orders(orders)
-    v = _customer_views(views)
-    joined = o.join(v, "customer_id", "left")
+    joined = _customer_orders(orders).join(_customer_views(views), "customer_id", "left")
+    return (customer_totals(joined, fan_out=fan_out)
+            .orderBy(_desc("lifetime_value"), F.col("customer_id").asc_nulls_last())
+            .limit(top))
+
+
+def customer_totals(customers: DataFrame, *keep: str, fan_out: bool = True) -> DataFrame:
+    """Order value and page views from one row of sums per customer; see ``customer_behavior``."""
     view_rows = F.coalesce(F.col("view_rows"), F.lit(0))
     session_views = F.coalesce(F.col("session_views"), F.lit(0))
     if fan_out:
@@ -98,14 +103,9 @@ def customer_behavior(orders: DataFrame, views: DataFrame, top: int = 500,
     else:
         value = total(F.col("order_value"), F.col("other_value"))
         page_views = session_views
-    return (joined
-            .select("customer_id",
-                    F.col("total_orders"),
-                    value.alias("lifetime_value"),
-                    F.coalesce(F.col("sessions"), F.lit(0)).alias("sessions"),
-                    page_views.cast("long").alias("page_views"))
-            .orderBy(_desc("lifetime_value"), F.col("customer_id").asc_nulls_last())
-            .limit(top))
+    return customers.select(*keep, "customer_id", "total_orders", value.alias("lifetime_value"),
+                            F.coalesce(F.col("sessions"), F.lit(0)).alias("sessions"),
+                            page_views.cast("long").alias("page_views"))
 
 
 def customer_value(orders: DataFrame, views: DataFrame, top: int = 500) -> DataFrame:

@@ -96,10 +96,7 @@ def suite_results(spark: SparkSession, base_dir: str, day: str = AUDIT_DAY) -> D
     for suite, df in _day_tables(spark, base_dir, day):
         res = Q.evaluate(df, suite, Q.DAY_COLUMNS).drop(*Q.DAY_COLUMNS)
         out = res if out is None else out.unionByName(res)
-    # An existence rule looks at the columns, not the values: no counts.
-    is_exists = F.col("expectation_type") == Q.EXISTS
-    return out.withColumns({c: F.when(~is_exists, F.col(c)) for c in
-                            ("element_count", "missing_count", "unexpected_count")})
+    return Q.without_existence_counts(out)
 
 
 def unexpected_values(spark: SparkSession, base_dir: str, day: str = AUDIT_DAY) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.contracts import RECORD_SCHEMA
 from shoplake.session import configure, run_dir
-from shoplake.streaming import jobs
+from shoplake.sources.tables import read_table
+from shoplake.streaming import increments, jobs
 from shoplake.streaming.topics import topic_source
 
 
@@ -46,16 +47,14 @@ def stream_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_dir(spark, "stream-counts")
     _run(jobs.start_counts(_source(spark, base_dir), f"{run}/counts", f"{run}/checkpoint",
                            available_now=True))
-    return jobs.latest_rows(spark, f"{run}/counts", ["topic"]).select("topic", "messages", "rejected")
+    return jobs.topic_counts(spark, f"{run}/counts")
 
 
 def stream_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_dir(spark, "stream-rates")
     _run(jobs.start_rates(_source(spark, base_dir), f"{run}/rates", f"{run}/checkpoint",
                           available_now=True))
-    rows = jobs.latest_rows(spark, f"{run}/rates", ["window_start", "topic"])
-    return rows.select("window_start", "topic", "messages",
-                       (F.col("messages") / F.lit(60.0)).alias("rate"))
+    return jobs.window_counts(spark, f"{run}/rates").withColumn("rate", F.col("messages") / F.lit(60.0))
 
 
 def stream_publish(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,3 +72,24 @@ def stream_publish(spark: SparkSession, base_dir: str) -> DataFrame:
                        header("source_partition").cast("int").alias("partition"),
                        header("source_offset").cast("long").alias("offset"),
                        F.col("topic").alias("destination"), F.col("value").alias("message"))
+
+
+def _landed(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The three landed event tables as streams of their files."""
+    configure(spark)
+    return {name: spark.readStream.schema(read_table(spark, base_dir, name).schema).parquet(f"{base_dir}/{name}.parque[t]")
+            for name in ("orders_placed", "orders_shipped", "page_views")}
+
+
+def hourly_audits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The audit of each day so far after every landed hour, from saved rule counts."""
+    root = run_dir(spark, "hourly-audits")
+    increments.update_audits(_landed(spark, base_dir), root)
+    return increments.hourly_results(spark, root)
+
+
+def incremental_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five reports as they stood after every landed day, from saved partial results."""
+    root = run_dir(spark, "incremental-reports")
+    increments.update_reports(_landed(spark, base_dir), root)
+    return increments.read_reports(spark, root)

@@ -1,26 +1,31 @@
 """Streaming jobs: ingest, validate-and-route, running counts and sliding rates.
 
-Every job keeps the keys (topic, partition, offset) of the messages it has seen,
-so a message delivered twice counts once and a new one counts however late it
-arrives. Progress and keys live in the checkpoint, so a stopped job resumes
-without loss or repeats. File sinks are exactly-once through their commit log.
-Aggregates are emitted in update mode to a batch-keyed folder: each micro-batch
-writes the rows it changed under ``batch=<id>`` (a retried batch overwrites its
-own folder), and readers take each key's row from the latest batch.
+Every job remembers the keys (topic, partition, offset) of the messages it has
+read for as long as the broker could deliver them again, so a message delivered
+twice counts once and a new one counts however late it arrives. Progress and keys live
+in the checkpoint, so a stopped job resumes without loss or repeats. File sinks are
+exactly-once through their commit log. Counts need no state: each micro-batch saves
+those of its own new messages under ``batch=<id>`` (a retried batch overwrites its
+own folder), and readers add them up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.operators import contracts as C
 from shoplake.operators.metrics import hour_partitions
+from shoplake.sources.files import exists
 from shoplake.sources.lake import clustered, read_landed
 from shoplake.sources.replacement import PARTITIONS
 from shoplake.sources.tables import DLQ_TOPIC, MESSAGE_KEY
 
+#: How long the broker keeps messages; later it can't deliver a copy.
+RETENTION = "7 days"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -30,17 +35,18 @@ def _state_store(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
-def distinct_stream(messages: DataFrame) -> DataFrame:
+def distinct_stream(messages: DataFrame, retention: str = RETENTION) -> DataFrame:
     """Drop redelivered copies and nothing else.
 
-    A watermark would bound the keys kept, but it also drops first deliveries
-    that arrive behind it, such as those of a partition that was down. The
-    keys are kept on disk instead, some tens of bytes per message.
+    Keys are forgotten once a message was read longer than ``retention`` ago. That is measured
+    from the time of reading, not by the message's own time, so a first delivery is never too
+    late, such as those of a partition that was down.
     """
-    return messages.dropDuplicates(list(MESSAGE_KEY))
+    return (messages.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", retention)
+            .dropDuplicatesWithinWatermark(list(MESSAGE_KEY)).drop("_read_at"))
 
 
-def _start(df: DataFrame, checkpoint: str, *, fmt: str | None = None, path: str | None = None,
+def start_stream(df: DataFrame, checkpoint: str, *, fmt: str | None = None, path: str | None = None,
            partition_by: tuple[str, ...] = (), mode: str = "append", foreach_batch=None,
            available_now: bool = False, interval: str = "30 seconds",
            name: str | None = None, max_records_per_file: int = 1_000_000,
@@ -65,7 +71,7 @@ def start_ingest(messages: DataFrame, root: str, checkpoint: str, **trigger) ->
     rows = clustered(distinct_stream(messages).filter(F.col("value").isNotNull())
                       .select("value", "topic", "partition", "offset",
                               *[c.alias(n) for n, c in hour_partitions("broker_ts").items()]))
-    return _start(rows, checkpoint, fmt="text", path=root, partition_by=("topic", *PARTITIONS),
+    return start_stream(rows, checkpoint, fmt="text", path=root, partition_by=("topic", *PARTITIONS),
                   name="ingest", **trigger)
 
 
@@ -78,50 +84,60 @@ def start_validate(messages: DataFrame, root: str, checkpoint: str, **trigger) -
     rows = clustered(lines.select(F.col("line").alias("value"), F.col("destination").alias("topic"),
                                    "partition", "offset",
                                    *[c.alias(n) for n, c in hour_partitions("broker_ts").items()]))
-    return _start(rows, checkpoint, fmt="text", path=root, partition_by=("topic", *PARTITIONS),
+    return start_stream(rows, checkpoint, fmt="text", path=root, partition_by=("topic", *PARTITIONS),
                   name="validate", **trigger)
 
 
-def batch_upsert(path: str):
-    """foreachBatch writer: the batch's changed rows under ``batch=<id>``."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+def save_increments(path: str, summarize: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer: ``summarize`` of the batch's rows under ``batch=<id>``."""
+    def write(rows: DataFrame, batch_id: int) -> None:
+        summarize(rows).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Each key's row from the latest batch that wrote it."""
-    df = spark.read.parquet(path)
-    values = [c for c in df.columns if c not in keys and c != "batch"]
-    return (df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
-            .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]))
+def read_increments(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Everything the batches saved; no rows where none ran."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def start_counts(messages: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Running message and reject counts per topic (DLQ messages are never rejects)."""
+    """Message and reject counts per topic (DLQ messages are never rejects); ``topic_counts`` reads them."""
     _state_store(messages.sparkSession)
-    distinct = distinct_stream(messages)
-    routed = C.routed_lines(distinct).select("topic", "partition", "offset",
-                                             (F.col("destination") == DLQ_TOPIC).alias("rejected"))
-    dlq = distinct.filter(F.col("topic") == DLQ_TOPIC).select(
-        "topic", "partition", "offset", F.lit(False).alias("rejected"))
-    counts = (routed.unionByName(dlq).groupBy("topic")
-              .agg(F.count(F.lit(1)).alias("messages"), F.count_if("rejected").alias("rejected")))
-    return _start(counts, checkpoint, mode="update", foreach_batch=batch_upsert(out),
-                  name="counts", **trigger)
+
+    def count(batch: DataFrame) -> DataFrame:
+        routed = C.routed_lines(batch).select("topic", (F.col("destination") == DLQ_TOPIC).alias("rejected"))
+        dlq = batch.filter(F.col("topic") == DLQ_TOPIC).select("topic", F.lit(False).alias("rejected"))
+        return routed.unionByName(dlq).groupBy("topic").agg(
+            F.count(F.lit(1)).alias("messages"), F.count_if("rejected").alias("rejected"))
+
+    return start_stream(distinct_stream(messages), checkpoint, foreach_batch=save_increments(out, count),
+                        name="counts", **trigger)
+
+
+def topic_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Messages and rejects per topic so far."""
+    return read_increments(spark, out, "topic string, messages long, rejected long").groupBy("topic").agg(
+        F.sum("messages").alias("messages"), F.sum("rejected").alias("rejected"))
 
 
 def start_rates(messages: DataFrame, out: str, checkpoint: str, width: str = "1 minute",
                 slide: str = "15 seconds", **trigger) -> StreamingQuery:
-    """Messages per topic in sliding windows of broker time. Late messages
-    still count: a window's row is written again whenever it changes."""
+    """Messages per topic in sliding windows of broker time; ``window_counts`` reads them."""
     _state_store(messages.sparkSession)
-    counts = (distinct_stream(messages)
-              .groupBy(F.window("broker_ts", width, slide).alias("w"), "topic")
-              .agg(F.count(F.lit(1)).alias("messages"))
-              .select(F.col("w.start").alias("window_start"), "topic", "messages"))
-    return _start(counts, checkpoint, mode="update", foreach_batch=batch_upsert(out),
-                  name="rates", **trigger)
+
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(F.window("broker_ts", width, slide).start.alias("window_start"), "topic").agg(
+            F.count(F.lit(1)).alias("messages"))
+
+    return start_stream(distinct_stream(messages), checkpoint, foreach_batch=save_increments(out, count),
+                        name="rates", **trigger)
+
+
+def window_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Messages per window and topic so far. Late messages are part of them, so a
+    window is final once no more can arrive."""
+    return read_increments(spark, out, "window_start timestamp, topic string, messages long").groupBy(
+        "window_start", "topic").agg(F.sum("messages").alias("messages"))
 
 
 def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -153,6 +169,6 @@ def start_publish(messages: DataFrame, checkpoint: str, *, kafka: dict[str, str]
     _state_store(messages.sparkSession)
     records = C.topic_records(distinct_stream(messages)).select("topic", "value", "headers")
     if kafka:
-        return _start(records, checkpoint, fmt="kafka", options=kafka, name="publish", **trigger)
-    return _start(records, checkpoint, fmt="parquet", path=path, partition_by=("topic",),
+        return start_stream(records, checkpoint, fmt="kafka", options=kafka, name="publish", **trigger)
+    return start_stream(records, checkpoint, fmt="parquet", path=path, partition_by=("topic",),
                   name="publish", **trigger)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def test_ingest_and_validate_survive_restart(spark, sf_dir, scratch, split_log):
     assert results == batch
 
     counts = {r.topic: (r.messages, r.rejected)
-              for r in jobs.latest_rows(spark, f"{run}/counts", ["topic"]).collect()}
+              for r in jobs.topic_counts(spark, f"{run}/counts").collect()}
     want = {}
     for r in msgs.groupBy("topic").count().collect():
         rejected = sum(1 for k, v in batch.items() if k[0] == r.topic and v[0] == "orders.dlq")
@@ -97,8 +98,8 @@ def test_late_messages_and_part_files_are_kept(spark, scratch):
         _run(jobs.start_counts(topic_source(spark, path=folder), f"{run}/counts", f"{run}/b", available_now=True))
         _run(jobs.start_rates(topic_source(spark, path=folder), f"{run}/rates", f"{run}/c", available_now=True))
     assert jobs.read_landed_lines(spark, f"{run}/lake").count() == 20
-    assert [r.messages for r in jobs.latest_rows(spark, f"{run}/counts", ["topic"]).collect()] == [20]
-    rates = jobs.latest_rows(spark, f"{run}/rates", ["window_start", "topic"])
+    assert [r.messages for r in jobs.topic_counts(spark, f"{run}/counts").collect()] == [20]
+    rates = jobs.window_counts(spark, f"{run}/rates")
     assert rates.agg(F.sum("messages")).first()[0] == 4 * 20
 
 
@@ -115,7 +116,7 @@ def test_sliding_rates_match_batch(spark, sf_dir, scratch):
     src = topic_source(spark, path=sf_dir, file_glob="event_messages.parquet")
     _run(jobs.start_rates(src, f"{run}/rates", f"{run}/ck", available_now=True))
     got = {(r.window_start, r.topic): r.messages
-           for r in jobs.latest_rows(spark, f"{run}/rates", ["window_start", "topic"]).collect()}
+           for r in jobs.window_counts(spark, f"{run}/rates").collect()}
     msgs = read_messages(spark, sf_dir)
     want = {(r.s, r.topic): r.n for r in
             msgs.groupBy(F.window("broker_ts", "1 minute", "15 seconds").start.alias("s"), "topic")
@@ -142,3 +143,19 @@ def test_stream_publish_job_equals_batch_job(spark, sf_dir):
     batch = L.publish_events(spark, sf_dir)
     assert streamed.columns == batch.columns
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_keys_are_forgotten_after_the_retention(spark, scratch, monkeypatch):
+    """State stops growing once keys are older than the broker keeps messages."""
+    folder, run = os.path.join(scratch, "short-log"), os.path.join(scratch, "short-run")
+    monkeypatch.setattr(jobs.distinct_stream, "__defaults__", ("1 second",))
+    held = []
+    for first in range(0, 60, 10):  # made-up messages
+        rows = [("page.views", 0, first + i, dt.datetime(2026, 3, 4), "{}") for i in range(10)]
+        (spark.createDataFrame(rows, "topic string, partition int, offset long, broker_ts timestamp, value string")
+         .coalesce(1).write.mode("append").parquet(folder))
+        query = jobs.start_counts(topic_source(spark, path=folder), f"{run}/counts", f"{run}/a", available_now=True)
+        _run(query)
+        held.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+        time.sleep(1.1)
+    assert max(held) < 40 and [r.messages for r in jobs.topic_counts(spark, f"{run}/counts").collect()] == [60]
