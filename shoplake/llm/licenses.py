@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.license_texts import NAMES, whole_licenses
 
-COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\r\n]*(copyright\s*(\(c\)|©|[\d\[{<])|©|\(c\)\s*\d|all rights reserved).*$")
+COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\r\n]*(copyright\s*(\(c\)|©|[\d\[{<])|©|\(c\)\s*\d).*$"
+                  r"|^[^\p{L}\p{N}\r\n]*all rights reserved[^\p{L}\p{N}\r\n]*$")
 #: Lines before a licence's body: its title, version and address, and copyright lines without a year.
-HEADING = (r"(?i)\A([^\p{L}\p{N}]*+(.{0,60}\blicen[cs]e\b([^\p{L}\p{N}\r\n]*\(.{1,40}\))?(,? *v(ersion|\.)? *\d.{0,30})?"
+#: A line with one of the words listed first is a sentence, which may add a condition.
+HEADING = (r"(?i)\A([^\p{L}\p{N}]*+(?!.*\b(this|that|may|must|shall|can|cannot|not|no|is|are|you|your|under|only|without)\b)"
+           r"(.{0,60}\blicen[cs]e\b([^\p{L}\p{N}\r\n]*\(.{1,40}\))?(,? *v(ersion|\.)? *\d.{0,30})?"
            r"|zero.clause bsd|version \d.{0,40}|https?://\S+|copyright .*|creative commons legal code|cc0 1\.0 universal"
            r"|(creative commons )?attribution.{0,40} 4\.0 international)[^\p{L}\p{N}\r\n]*\R){1,9}")
 

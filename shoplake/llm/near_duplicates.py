@@ -35,7 +35,7 @@ GROUP_SETS, BLOCK_SETS, BLOCK_SHINGLES = 32, 1024, 750_000
 COLUMNS = 4096
 
 
-def _shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, distinct shingle hashes in order within each row, row offsets) by slice of rows.
 
     A text of fewer than ``size`` words has its whole sequence as one shingle.
@@ -75,7 +75,7 @@ def _sketches(docs: DataFrame, size: int, bands: int) -> DataFrame:
     """(id, n, digest of the set, band keys) per row of (id, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, hashes, rows in _shingle_sets(batch.column(1), size):
+            for first, hashes, rows in shingle_sets(batch.column(1), size):
                 counts = np.diff(rows)
                 full = np.flatnonzero(counts)
                 digest = np.zeros((2, len(counts)), np.uint64)
@@ -101,7 +101,7 @@ def _members(docs: DataFrame, size: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, hashes, rows in _shingle_sets(batch.column("text"), size):
+            for first, hashes, rows in shingle_sets(batch.column("text"), size):
                 packed = [hashes[a:b].tobytes() for a, b in zip(rows[:-1], rows[1:])]
                 part = batch.slice(first, len(packed))
                 yield pa.RecordBatch.from_arrays([part.column(f.name) for f in kept] + [pa.array(packed, pa.binary())],
@@ -240,6 +240,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document of each component, that of the smallest id; rows without an id stay."""
-    found = near_duplicates(docs, words, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(saved(found, "near-duplicates"), "doc_id", "left_anti")
+    """Keep one document of each component, that of the smallest id; rows without an id stay.
+
+    Where several rows have that id, one of them is kept.
+    """
+    found = saved(near_duplicates(docs, words, percent).where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
+        .where("doc_id != component_id OR rows > 1"), "near-duplicates")
+    kept = docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    repeated = found.where("doc_id = component_id").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))

@@ -46,7 +46,7 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every page written to web archives, as read back from them."""
     path = run_dir(spark, "archives")
     warc.write_archives(read_table(spark, base_dir, "pages"), path)
-    page = lambda column: F.regexp_extract(column, r"^urn:page:(\d+)$", 1).cast("long")
+    page = lambda column: F.regexp_extract(column, r"^urn:page:(-?\d+)$", 1).try_cast("long")
     return warc.read_archives(spark, path, payloads=False).where("problem IS NULL").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"))

@@ -1,6 +1,6 @@
 """Toxic documents, found by a classifier that learns from the votes of many weak signs.
 
-Each sign is a word, or the beginning of words, that labelled examples suggest.
+Each sign is a word, the beginning of words or a pair of words that labelled examples suggest.
 A single sign is unreliable. A generative model of the votes estimates how
 accurate each is and which of them repeat one another, and turns the votes on a
 document into a probability. A linear classifier is trained on these
@@ -17,30 +17,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.near_duplicates import shingle_sets
 from shoplake.llm.sampling import balanced_sample
 from shoplake.llm.storage import saved
 from shoplake.llm.words import ALPHANUMERIC, LOWER, mix, slice_hashes, text_slices
 
-#: Bytes of a word's beginning that can be a sign; whole words are signs too.
+#: Bytes of a word's beginning that can be a sign; whole words and pairs of words are signs too.
 BEGINNINGS = (4, 5, 6, 7, 8)
-LONGEST_WORD = 40
-MOST_SIGNS = 400
-#: How sure the examples must make a sign (log-likelihood ratio), and how often it must be right.
-LEAST_EVIDENCE, LEAST_PRECISION = 25.0, 0.95
-#: Share of the toxic examples that a sign must be in; others come from a few copied texts.
-LEAST_SHARE = 0.01
+#: Kinds of signs that are no beginnings.
+WORD, PAIR = 0, -1
+#: Size of the model: voters of most evidence, once words and their beginnings are merged.
+MOST_SIGNS = 1000
+#: How often a sign must be right, and in how many toxic examples it must be.
+LEAST_PRECISION, LEAST_EXAMPLES = 0.95, 3
 
 
 @dataclass
 class Classifier:
-    signs: list[str]  # a trailing * marks the beginning of words
+    signs: list[str]  # a trailing * marks the beginning of words, a space a pair
     hashes: np.ndarray
     weights: np.ndarray
     bias: float
 
 
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first * np.uint64(3) + second)
+
+
 def _signs(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(bytes or 0 for whole words, starts, ends, hashes) of all possible signs in a slice of lower-cased texts."""
+    """(kind, starts, ends, hashes) of all possible signs in a slice of lower-cased texts.
+
+    The kind is ``WORD``, ``PAIR`` or the number of bytes of a beginning.
+    """
     inside = ALPHANUMERIC[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
@@ -48,8 +56,10 @@ def _signs(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndar
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
     lengths = ends - starts
-    whole = lengths <= LONGEST_WORD
-    yield 0, starts[whole], ends[whole], mix(slice_hashes(data, starts[whole], ends[whole]) ^ np.uint64(1))
+    words = slice_hashes(data, starts, ends)
+    yield WORD, starts, ends, mix(words ^ np.uint64(1))
+    near = np.flatnonzero(np.diff(_rows_of(starts, offsets)) == 0)
+    yield PAIR, starts[near], ends[near + 1], _pair(words[near], words[near + 1])
     for size in BEGINNINGS:
         at = starts[lengths > size]
         at = at[(data[at + size] & 0xC0) != 0x80]  # not within a character
@@ -60,59 +70,88 @@ def _rows_of(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.searchsorted(offsets, starts, "right") - 1
 
 
+def _name(sign: bytes, kind: int) -> str:
+    """A sign as text, whatever stood between the words of a pair."""
+    words = np.frombuffer(sign, np.uint8)
+    plain = np.where(ALPHANUMERIC[words], words, 32).astype(np.uint8).tobytes().split()
+    return b" ".join(plain).decode("utf-8", "replace") + "*" * (kind > 0)
+
+
 def find_signs(examples: DataFrame) -> list[str]:
-    """Words and beginnings of words that mark toxic ``examples`` (``text``, ``toxic``), best first."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words, beginnings and pairs of words that mark toxic ``examples`` (``text``, ``toxic``), best first.
+
+    A sign needs more evidence (a log-likelihood ratio) the more candidates there are, so
+    that about one would pass by chance at any size of the table.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch.column(1).to_numpy(zero_copy_only=False)
+            toxic = batch.column(1).to_numpy(zero_copy_only=False) == 1
             for first, data, offsets in text_slices(batch.column(0)):
-                data = LOWER[data]
-                raw = data.tobytes()
-                for size, starts, ends, hashes in _signs(data, offsets):
+                for _, starts, _, hashes in _signs(LOWER[data], offsets):
                     rows = _rows_of(starts, offsets)
                     order = np.lexsort((rows, hashes))
                     h, r = hashes[order], rows[order]
                     new = np.ones(len(h), bool)
                     new[1:] = (h[1:] != h[:-1]) | (r[1:] != r[:-1])
-                    order, h, r = order[new], h[new], r[new]
+                    h, marked = h[new], toxic[first + r[new]]
                     if len(h):
                         at = np.flatnonzero(np.concatenate(([True], h[1:] != h[:-1])))
-                        marked = toxic[first + r] == 1
-                        names = [raw[a:b].decode("utf-8", "replace") + "*" * (size > 0)
-                                 for a, b in zip(starts[order[at]].tolist(), ends[order[at]].tolist())]
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(names, pa.string()), pa.array(np.add.reduceat(marked.astype(np.int64), at)),
-                             pa.array(np.add.reduceat((~marked).astype(np.int64), at))], ["sign", "bad", "good"])
+                            [pa.array(h[at].view(np.int64)), pa.array(np.add.reduceat(marked.astype(np.int64), at)),
+                             pa.array(np.add.reduceat((~marked).astype(np.int64), at))], ["hash", "bad", "good"])
 
     sizes = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     if not bad or not good:
         return []
     share = bad / (bad + good)
-    found = (examples.select("text", "toxic").mapInArrow(run, "sign string, bad bigint, good bigint")
-             .groupBy("sign").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-             .where(F.col("bad") >= max(3, LEAST_SHARE * bad)))
+    found = saved(examples.select("text", "toxic").mapInArrow(count, "hash bigint, bad bigint, good bigint")
+                  .groupBy("hash").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+                  .where(F.col("bad") >= LEAST_EXAMPLES), "toxic-signs")
     term = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
     seen = F.col("bad") + F.col("good")
     evidence = 2 * (term(F.col("bad"), seen * share) + term(F.col("good"), seen * (1 - share)))
     precise = F.col("bad") / bad >= LEAST_PRECISION / (1 - LEAST_PRECISION) * F.col("good") / good
-    best = (found.withColumn("evidence", evidence).where((F.col("evidence") >= LEAST_EVIDENCE) & precise)
-            .orderBy(F.desc("evidence"), "sign").limit(MOST_SIGNS).collect())
-    # A word and its beginnings say the same; the surest of them speaks for all.
+    least = float(2 * np.log(max(2, found.count())))
+    strong = {r["hash"]: r["evidence"] for r in
+              found.select("hash", evidence.alias("evidence")).where(precise & (F.col("evidence") >= least)).collect()}
+    wanted = np.sort(np.array(list(strong), np.int64).view(np.uint64))
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column(0)):
+                data = LOWER[data]
+                for kind, starts, ends, hashes in _signs(data, offsets):
+                    hit, at = np.unique(hashes, return_index=True)
+                    known = np.isin(hit, wanted)
+                    names = [_name(data[starts[i]:ends[i]].tobytes(), kind) for i in at[known].tolist()]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(hit[known].view(np.int64)), pa.array(names, pa.string())], ["hash", "sign"])
+
+    names = (examples.where("toxic = 1").select("text").mapInArrow(name, "hash bigint, sign string")
+             .groupBy("hash").agg(F.min("sign").alias("sign")).collect()) if strong else []
+    best = sorted((-strong[r["hash"]], " " in r["sign"], r["sign"]) for r in names)
+    # A word and its beginnings say the same, and so does a pair with that word; the surest of them speaks for all.
     signs: list[str] = []
-    for stem, sign in ((r["sign"].removesuffix("*"), r["sign"]) for r in best):
-        if not any(stem.startswith(s.removesuffix("*")) or s.startswith(stem) for s in signs):
-            signs.append(sign)
-    return signs
+    stems, beginnings = set(), set()
+    for _, _, sign in best:
+        parts = [word.removesuffix("*") for word in sign.split(" ")]
+        if any(p in beginnings or any(p[:n] in stems for n in range(1, len(p) + 1)) for p in parts):
+            continue
+        signs.append(sign)
+        if len(parts) == 1:
+            stems.add(parts[0])
+            beginnings.update(parts[0][:n] for n in range(1, len(parts[0]) + 1))
+    return signs[:MOST_SIGNS]
 
 
 def sign_hashes(signs: list[str]) -> np.ndarray:
     """The hashes under which ``_signs`` reports these signs."""
     result = []
     for sign in signs:
-        data = np.frombuffer(sign.removesuffix("*").encode(), np.uint8)
-        value = slice_hashes(data, np.array([0]), np.array([len(data)]))
-        result.append(value if sign.endswith("*") else mix(value ^ np.uint64(1)))
+        words = [np.frombuffer(w.encode(), np.uint8) for w in sign.removesuffix("*").split(" ")]
+        values = [slice_hashes(w, np.array([0]), np.array([len(w)])) for w in words]
+        result.append(_pair(*values) if len(values) == 2 else values[0] if sign.endswith("*") else mix(values[0] ^ np.uint64(1)))
     return np.concatenate(result) if result else np.zeros(0, np.uint64)
 
 
@@ -173,6 +212,30 @@ def fit_linear(votes: np.ndarray, chance: np.ndarray, rounds: int = 12, ridge: f
     return weights[:-1], float(weights[-1])
 
 
+def one_of_copies(examples: DataFrame, words: int = 5, turns: int = 8) -> DataFrame:
+    """One text of each group of near copies, so that the words of a much copied text don't look like common signs.
+
+    In each turn one text stays of those that share their least run of words, under another order of all runs.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, hashes, rows in shingle_sets(batch.column(0), words):
+                part = batch.slice(first, len(rows) - 1)
+                least = np.zeros((len(part), turns), np.uint64)
+                full = np.flatnonzero(np.diff(rows))
+                for turn in range(turns if len(full) else 0):
+                    least[full, turn] = np.minimum.reduceat(mix(hashes + np.uint64(turn)), rows[full])
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, least.size + 1, turns), pa.int32()),
+                                                 pa.array(least.reshape(-1).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], ["text", "toxic", "least"])
+
+    left = examples.mapInArrow(run, "text string, toxic int, least array<bigint>")
+    for turn in range(turns):
+        left = left.groupBy("toxic", F.col("least")[turn]).agg(F.min(F.struct("text", "least")).alias("one")).select(
+            "toxic", "one.*")
+    return left.select("text", "toxic")
+
+
 def train_classifier(docs: DataFrame, labels: DataFrame, row_id: str = "doc_id", text: str = "text",
                      toxic: str = "toxic", per_label: int = 10_000) -> Classifier:
     """Learn from the texts of about ``per_label`` toxic and as many other labels (``toxic`` 1 or 0).
@@ -185,7 +248,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, row_id: str = "doc_id",
                              "toxic", per_label)
     # Sampling first bounds the labels, so the documents need no shuffle to meet them.
     rows = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-    sample = saved(rows.select("text", "toxic").dropna().distinct(), "toxic-examples")
+    sample = saved(one_of_copies(rows.select("text", "toxic").dropna()), "toxic-examples")
     signs = find_signs(sample)
     if not signs:
         return Classifier([], np.zeros(0, np.uint64), np.zeros(0), -10.0)

@@ -101,6 +101,11 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, value in pairs}
 
 
+def _number(text: str | None) -> int | None:
+    """A length as headers give it, in ASCII digits alone."""
+    return int(text) if re.fullmatch("[0-9]{1,18}", text or "") else None
+
+
 def parse_record(data, start: int) -> tuple[dict, int] | str:
     """The record at ``start`` and where it ends, or what is wrong with it."""
     if not VERSION_LINE.match(data, start):
@@ -109,9 +114,10 @@ def parse_record(data, start: int) -> tuple[dict, int] | str:
     if body < 0:
         return "headers do not end"
     head = _headers(data[start:body])
-    if not head.get("content-length", "").isdigit():
+    size = _number(head.get("content-length"))
+    if size is None:
         return "no length"
-    end = body + 4 + int(head["content-length"])
+    end = body + 4 + size
     if data[end:end + 4] != b"\r\n\r\n":
         return "length does not fit"
     block = data[body + 4:end]
@@ -123,7 +129,7 @@ def parse_record(data, start: int) -> tuple[dict, int] | str:
         http, _, payload = block.partition(b"\r\n\r\n")
         length = len(payload)
         if head.get("warc-type") == "revisit":
-            length = int(_headers(http).get("content-length", "0"))
+            length = _number(_headers(http).get("content-length"))
     digest = head.get("warc-payload-digest", "").removeprefix("sha256:")
     if head.get("warc-type") != "revisit":
         found = hashlib.sha256(payload).hexdigest()
@@ -133,18 +139,25 @@ def parse_record(data, start: int) -> tuple[dict, int] | str:
     return {"record_type": head.get("warc-type"), "record_id": head.get("warc-record-id", "").strip("<>"),
             "target_uri": head.get("warc-target-uri"), "payload_bytes": length, "payload_digest": digest,
             "refers_to": head["warc-refers-to"].strip("<>") if "warc-refers-to" in head else None,
-            "payload": payload}, end + 4
+            "payload": payload, "proven": said.startswith("sha256:")}, end + 4
 
 
 def _unzip(data: bytes, start: int) -> tuple[bytes, int, str | None]:
-    """What a gzip member holds, where it ends, and what is wrong with it."""
-    unpacker, parts, at = zlib.decompressobj(31), [], start
-    try:
-        while not unpacker.eof and at < len(data):
-            parts.append(unpacker.decompress(data[at:at + STEP]))
-            at += STEP
-    except zlib.error as error:
-        return b"".join(parts), at, str(error)
+    """What a gzip member holds, where it ends, and what is wrong with it.
+
+    Where it is damaged, all that comes before the damage is there.
+    """
+    unpacker, parts, at, step = zlib.decompressobj(31), [], start, STEP
+    while not unpacker.eof and at < len(data):
+        before = unpacker.copy()
+        try:
+            parts.append(unpacker.decompress(data[at:at + step]))
+            at += step
+        except zlib.error as error:
+            if step == 1:
+                return b"".join(parts), at, str(error)
+            # An error takes the output of its whole piece along, so try again in smaller ones.
+            unpacker, step = before, max(1, step // 64)
     end = min(at, len(data)) - len(unpacker.unused_data)
     return b"".join(parts), end, None if unpacker.eof else "member is cut off"
 
@@ -153,14 +166,15 @@ def salvage(data: bytes) -> Iterator[dict]:
     """Every valid record of an archive, and the stretches that hold none.
 
     A stretch has ``problem``, the first check that failed in it. Of a damaged
-    member that held several records, those before the damage are recovered.
+    member, those records are recovered that come before the damage and match their own digest.
+    ``payload_bytes`` of a revisit is null where its headers give no plain number.
     """
     at, bad, problem = 0, None, None
     while at < len(data):
         found, end, wrong = [], at, None
         if data.startswith(GZIP_START, at):
-            content, end, wrong = _unzip(data, at)
-            inner = 0
+            content, end, damaged = _unzip(data, at)
+            wrong, inner = damaged, 0
             while inner < len(content):
                 record = parse_record(content, inner)
                 if isinstance(record, str):
@@ -168,7 +182,8 @@ def salvage(data: bytes) -> Iterator[dict]:
                     following = VERSION_LINE.search(content, inner + 1)
                     inner = following.start() if following else len(content)
                 else:
-                    found.append(record[0])
+                    if record[0].pop("proven") or damaged is None:
+                        found.append(record[0])
                     inner = record[1]
         else:
             record = parse_record(data, at)
@@ -176,6 +191,7 @@ def salvage(data: bytes) -> Iterator[dict]:
                 wrong = record
             else:
                 found, end = [record[0]], record[1]
+                record[0].pop("proven")
         if (found or wrong is None) and bad is not None:
             yield {"offset": bad, "length": at - bad, "problem": problem}
             bad = None

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -239,3 +241,49 @@ def test_long_words_of_two_letters_stay_apart(spark):
     decoded = {r.doc_id: bytes(r.decoded).decode() for r in tokens.decode(tokens.encode(rows)).collect()}
     assert decoded == {1: one, 2: two}
     assert {r.component_id for r in near_duplicates.near_duplicates(rows, words=4, percent=85).collect()} == {1, 2}
+
+
+def test_toxic_texts_are_found_in_small_tables(spark, small_dir):
+    """Even a few hundred documents suffice to learn the plainest signs, and clean ones stay unmarked."""
+    docs, labels = read_table(spark, small_dir, "documents"), read_table(spark, small_dir, "labels")
+    classifier = toxicity.train_classifier(docs, labels)
+    rows = toxicity.score_toxicity(docs, classifier).join(labels, "doc_id").collect()
+    found = [r.score >= 0.5 for r in rows if r.toxic == 1]
+    wrong = [r.score >= 0.5 for r in rows if r.toxic == 0]
+    assert sum(found) >= 0.6 * len(found) and sum(wrong) <= 0.02 * len(wrong)
+
+
+def test_one_row_of_a_repeated_id_is_kept(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = spark.createDataFrame([(1, text), (1, text), (2, text), (3, "another text"), (3, "again another"), (None, text)],
+                                 "doc_id long, text string")
+    assert sorted(r.doc_id or 0 for r in near_duplicates.drop_near_duplicates(rows).collect()) == [0, 1, 3]
+
+
+@pytest.mark.parametrize("before, after", [
+    ("Commercial users may not rely on this license\n\n", ""),
+    ("", "\nAll rights reserved, and no one may copy this without paying.\n")])
+def test_a_licence_with_a_condition_is_another(spark, before, after):
+    docs = spark.createDataFrame([(1, before + MIT + after), (2, MIT)], "doc_id long, text string")
+    found = {r.doc_id: r.license for r in licenses.find_licenses(docs, licenses.known_licenses(spark)).collect()}
+    assert found == {1: None, 2: "MIT"}
+
+
+@pytest.mark.parametrize("length", ["12, 12", "²", "", "-1"])
+def test_salvage_survives_any_length(length):
+    """Archive records made up for the test, with lengths that are no numbers."""
+    good = warc.record_bytes("urn:page:1", None, b"text", hashlib.sha256(b"text").hexdigest(), "2026-03-04T00:00:00Z")
+    plain = zlib.decompress(good, 31)
+    revisit = plain.replace(b"WARC-Type: response", b"WARC-Type: revisit").replace(
+        b"Content-Length: 4", f"Content-Length: {length}".encode())
+    revisit = re.sub(rb"WARC-Block-Digest.*\r\n", b"", revisit)
+    head, _, block = revisit.partition(b"\r\n\r\n")
+    revisit = re.sub(rb"(?m)^Content-Length: \d+$", f"Content-Length: {len(block) - 4}".encode(), head) + b"\r\n\r\n" + block
+    for archive in (revisit + good, plain.replace(b"Content-Length: ", f"Content-Length: {length}".encode()) + good):
+        assert [r["record_id"] for r in warc.salvage(archive) if "record_id" in r][-1] == "urn:page:1"
+
+
+def test_a_damaged_trailer_loses_no_text():
+    record = warc.record_bytes("urn:page:1", None, b"text" * 99, hashlib.sha256(b"text" * 99).hexdigest(), "2026-03-04T00:00:00Z")
+    archive = record[:-8] + b"damaged!" + record
+    assert [r["payload"] for r in warc.salvage(archive) if "payload" in r] == [b"text" * 99] * 2
