@@ -31,7 +31,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_without_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in one of the languages that the labelled documents have."""
+    """Documents whose text has letters, unless no known language is at all likely.
+
+    A text in a language that was not learned is taken for the most similar one and mostly stays.
+    """
     found = language.identify(docs, language.train_identifier(docs))
     return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LANGUAGE_FROM)).select(
         *docs.columns)
