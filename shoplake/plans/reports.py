@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import journeys, reports
+from shoplake.operators import journeys, products, reports
 from shoplake.session import configure
 from shoplake.sources.tables import read_table
 
@@ -82,3 +82,17 @@ def order_fulfilment(spark: SparkSession, base_dir: str) -> DataFrame:
 def sales_by_device(spark: SparkSession, base_dir: str) -> DataFrame:
     orders, views = _tables(spark, base_dir, "orders_placed", "page_views")
     return journeys.sales_by_device(orders, views)
+
+
+def also_bought(spark: SparkSession, base_dir: str) -> DataFrame:
+    (orders,) = _tables(spark, base_dir, "orders_placed")
+    return products.also_bought(orders)
+
+
+def product_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    return products.product_conversion(*_tables(spark, base_dir, "page_views", "orders_placed"))
+
+
+def unusual_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    names = ("orders_placed", "orders_shipped", "page_views", "dead_letters")
+    return products.unusual_volume(dict(zip(names, _tables(spark, base_dir, *names))))
