@@ -83,6 +83,12 @@ class Contract:
     def field(self, name: str) -> Field:
         return next(f for f in self.fields if f.name == name)
 
+    def allowing(self, added: dict[str, tuple[str, ...]]) -> Contract:
+        """A copy of this contract that also accepts the ``added`` values of fields with a fixed set."""
+        return replace(self, fields=tuple(
+            replace(f, allowed=f.allowed + tuple(added[f.name])) if f.allowed and f.name in added else f
+            for f in self.fields))
+
     def with_rule(self, name: str, rule: Rule) -> Contract:
         """A copy of this contract whose field ``name`` must also keep ``rule``."""
         self.field(name)
@@ -330,7 +336,7 @@ def by_topic(per_topic: dict[str, Column]) -> Column:
 
 
 def checked_events(messages: DataFrame, as_of: str | Column = "broker_ts",
-                   other_topics: bool = False) -> DataFrame:
+                   other_topics: bool = False, contracts: tuple[Contract, ...] = CONTRACTS) -> DataFrame:
     """Messages of the three event topics with every check of their own
     topic's contract added (see ``add_checks``), parsed and checked once.
     With ``other_topics`` the rest stay too, with null checks."""
@@ -338,7 +344,7 @@ def checked_events(messages: DataFrame, as_of: str | Column = "broker_ts",
         messages = messages.filter(F.col("topic").isin(*BY_TOPIC))
     as_of_col = F.col(as_of) if isinstance(as_of, str) else as_of
     id_parts = [F.col("topic"), F.col("partition"), F.col("offset")]
-    return add_checks(prepare(messages), CONTRACTS, as_of_col, id_parts, by_topic=True)
+    return add_checks(prepare(messages), contracts, as_of_col, id_parts, by_topic=True)
 
 
 def topic_event_type() -> Column:
@@ -523,11 +529,44 @@ def routed_lines(messages: DataFrame, as_of: str | Column = "broker_ts") -> Data
                           by_topic(lines).alias("line"))
 
 
+def recheck_rejects(messages: DataFrame, added: dict[str, tuple[str, ...]],
+                    as_of: str | Column = "broker_ts") -> DataFrame:
+    """Rejected messages, checked again with the ``added`` values allowed too (field name to values).
+
+    Returns the fields that failed before and those that still fail, the
+    ``destination`` topic and, for an event that now passes, its line as ``message``.
+    Only rejects are checked twice.
+    """
+    first = checked_events(messages, as_of)
+    cols = {c.topic: validation_columns(c) for c in CONTRACTS}
+    rejects = rows_where(first, ~by_topic({t: v["valid"] for t, v in cols.items()}), [
+        *messages.columns, by_topic({t: v["errors"] for t, v in cols.items()}).alias("earlier_errors")])
+    again = checked_events(rejects, as_of, contracts=tuple(c.allowing(added) for c in CONTRACTS))
+    valid = by_topic({t: v["valid"] for t, v in cols.items()})
+    return again.select(
+        "topic", "partition", "offset", "earlier_errors", by_topic({t: v["errors"] for t, v in cols.items()}).alias("errors"),
+        F.when(valid, F.col("topic")).otherwise(F.lit(DLQ_TOPIC)).alias("destination"),
+        F.when(valid, by_topic({c.topic: event_line(c) for c in CONTRACTS})).alias("message"))
+
+
 SOURCE_HEADERS = ("source_topic", "source_partition", "source_offset")
 #: Topic records as a file-backed topic sink holds them.
 RECORD_SCHEMA = "value string, headers array<struct<key: string, value: binary>>, topic string"
 
 
+def source_headers() -> Column:
+    """The source coordinates of a message as headers of the record made from it."""
+    return F.array(*[F.struct(F.lit(h).alias("key"), F.col(src).cast("string").cast("binary").alias("value"))
+                     for h, src in zip(SOURCE_HEADERS, ("topic", "partition", "offset"))])
+
+
+def record_sources() -> list[Column]:
+    """``topic, partition, offset`` of the message that a topic record was made from."""
+    header = lambda name: F.filter("headers", lambda x: x["key"] == F.lit(name))[0]["value"].cast("string")
+    return [header(h).cast(kind).alias(name) for h, name, kind in
+            zip(SOURCE_HEADERS, ("topic", "partition", "offset"), ("string", "int", "long"))]
+
+
 def topic_records(messages: DataFrame, as_of: str | Column = "broker_ts") -> DataFrame:
     """Validated events as topic records: a valid event goes to its topic as
     compact JSON with every contract field; a reject goes to the DLQ topic as
@@ -539,13 +578,10 @@ def topic_records(messages: DataFrame, as_of: str | Column = "broker_ts") -> Dat
     dead = F.to_json(F.struct(topic_event_type().alias("event_type"),
                               by_topic({t: v["error_text"] for t, v in cols.items()}).alias("error")))
     event = by_topic({c.topic: event_line(c) for c in CONTRACTS})
-    headers = F.array(*[F.struct(F.lit(h).alias("key"),
-                                 F.col(src).cast("string").cast("binary").alias("value"))
-                        for h, src in zip(SOURCE_HEADERS, ("topic", "partition", "offset"))])
     return checked.select(
         F.when(valid, F.col("topic")).otherwise(F.lit(DLQ_TOPIC)).alias("topic"),
         F.when(valid, event).otherwise(dead).alias("value"),
-        topic_event_type().alias("event_type"), valid.alias("valid"), headers.alias("headers"))
+        topic_event_type().alias("event_type"), valid.alias("valid"), source_headers().alias("headers"))
 
 
 def payload_fields(messages: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators.contracts import RECORD_SCHEMA
+from shoplake.operators.contracts import RECORD_SCHEMA, record_sources
 from shoplake.session import configure, run_dir
 from shoplake.sources.tables import read_table
-from shoplake.streaming import increments, jobs
+from shoplake.streaming import increments, jobs, orders
 from shoplake.streaming.topics import topic_source
 
 
@@ -64,14 +64,7 @@ def stream_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     _run(jobs.start_publish(_source(spark, base_dir), f"{run}/checkpoint", path=f"{run}/topics",
                             available_now=True))
     sent = spark.read.schema(RECORD_SCHEMA).parquet(f"{run}/topics")
-
-    def header(name: str):
-        return F.filter("headers", lambda x: x["key"] == F.lit(name))[0]["value"].cast("string")
-
-    return sent.select(header("source_topic").alias("topic"),
-                       header("source_partition").cast("int").alias("partition"),
-                       header("source_offset").cast("long").alias("offset"),
-                       F.col("topic").alias("destination"), F.col("value").alias("message"))
+    return sent.select(*record_sources(), F.col("topic").alias("destination"), F.col("value").alias("message"))
 
 
 def _landed(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -93,3 +86,12 @@ def incremental_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_dir(spark, "incremental-reports")
     increments.update_reports(_landed(spark, base_dir), root)
     return increments.read_reports(spark, root)
+
+
+def stream_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every order is, from the landed orders and shipments read as streams."""
+    run = run_dir(spark, "order-status")
+    tables = _landed(spark, base_dir)
+    _run(orders.start_order_status(tables["orders_placed"], tables["orders_shipped"], f"{run}/orders",
+                                   f"{run}/checkpoint", available_now=True))
+    return orders.order_status(spark, f"{run}/orders")

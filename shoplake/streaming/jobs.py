@@ -29,7 +29,7 @@ RETENTION = "7 days"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _state_store(spark: SparkSession) -> None:
+def use_state_store(spark: SparkSession) -> None:
     # RocksDB keeps large de-duplication and window state off the JVM heap.
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
@@ -67,7 +67,7 @@ def start_ingest(messages: DataFrame, root: str, checkpoint: str, **trigger) ->
     """Land every distinct message payload verbatim under its topic and the
     UTC hour of its arrival; null payloads land nothing. No event-time
     watermark decides where a row lands: late events land in arrival order."""
-    _state_store(messages.sparkSession)
+    use_state_store(messages.sparkSession)
     rows = clustered(distinct_stream(messages).filter(F.col("value").isNotNull())
                       .select("value", "topic", "partition", "offset",
                               *[c.alias(n) for n, c in hour_partitions("broker_ts").items()]))
@@ -79,7 +79,7 @@ def start_validate(messages: DataFrame, root: str, checkpoint: str, **trigger) -
     """Validate arriving events and land each as a line under its destination
     topic: valid events typed under their own topic, rejects as dead-letter
     records under the DLQ topic, all in one exactly-once file sink."""
-    _state_store(messages.sparkSession)
+    use_state_store(messages.sparkSession)
     lines = C.routed_lines(distinct_stream(messages))
     rows = clustered(lines.select(F.col("line").alias("value"), F.col("destination").alias("topic"),
                                    "partition", "offset",
@@ -102,7 +102,7 @@ def read_increments(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def start_counts(messages: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Message and reject counts per topic (DLQ messages are never rejects); ``topic_counts`` reads them."""
-    _state_store(messages.sparkSession)
+    use_state_store(messages.sparkSession)
 
     def count(batch: DataFrame) -> DataFrame:
         routed = C.routed_lines(batch).select("topic", (F.col("destination") == DLQ_TOPIC).alias("rejected"))
@@ -123,7 +123,7 @@ def topic_counts(spark: SparkSession, out: str) -> DataFrame:
 def start_rates(messages: DataFrame, out: str, checkpoint: str, width: str = "1 minute",
                 slide: str = "15 seconds", **trigger) -> StreamingQuery:
     """Messages per topic in sliding windows of broker time; ``window_counts`` reads them."""
-    _state_store(messages.sparkSession)
+    use_state_store(messages.sparkSession)
 
     def count(batch: DataFrame) -> DataFrame:
         return batch.groupBy(F.window("broker_ts", width, slide).start.alias("window_start"), "topic").agg(
@@ -166,7 +166,7 @@ def start_publish(messages: DataFrame, checkpoint: str, *, kafka: dict[str, str]
     per destination topic. Progress is checkpointed, so a restart publishes
     nothing twice from the file sink and resumes where the broker sink left off.
     """
-    _state_store(messages.sparkSession)
+    use_state_store(messages.sparkSession)
     records = C.topic_records(distinct_stream(messages)).select("topic", "value", "headers")
     if kafka:
         return start_stream(records, checkpoint, fmt="kafka", options=kafka, name="publish", **trigger)
