@@ -529,19 +529,23 @@ def routed_lines(messages: DataFrame, as_of: str | Column = "broker_ts") -> Data
                           by_topic(lines).alias("line"))
 
 
-def recheck_rejects(messages: DataFrame, added: dict[str, tuple[str, ...]],
+def rejected_messages(messages: DataFrame, as_of: str | Column = "broker_ts") -> DataFrame:
+    """Messages that their topic's contract rejects, as they came, with the failed fields as ``earlier_errors``."""
+    cols = {c.topic: validation_columns(c) for c in CONTRACTS}
+    return rows_where(checked_events(messages, as_of), ~by_topic({t: v["valid"] for t, v in cols.items()}), [
+        *messages.columns, by_topic({t: v["errors"] for t, v in cols.items()}).alias("earlier_errors")])
+
+
+def recheck_rejects(rejects: DataFrame, added: dict[str, tuple[str, ...]],
                     as_of: str | Column = "broker_ts") -> DataFrame:
-    """Rejected messages, checked again with the ``added`` values allowed too (field name to values).
+    """Check ``rejected_messages`` again with the ``added`` values allowed too (field name to values).
 
-    Returns the fields that failed before and those that still fail, the
-    ``destination`` topic and, for an event that now passes, its line as ``message``.
-    Only rejects are checked twice.
+    Adds the fields that still fail, the ``destination`` topic and, for an event that now
+    passes, its line as ``message``. Save the rejects first: planning both checks in one
+    query takes far longer than running them.
     """
-    first = checked_events(messages, as_of)
-    cols = {c.topic: validation_columns(c) for c in CONTRACTS}
-    rejects = rows_where(first, ~by_topic({t: v["valid"] for t, v in cols.items()}), [
-        *messages.columns, by_topic({t: v["errors"] for t, v in cols.items()}).alias("earlier_errors")])
     again = checked_events(rejects, as_of, contracts=tuple(c.allowing(added) for c in CONTRACTS))
+    cols = {c.topic: validation_columns(c) for c in CONTRACTS}
     valid = by_topic({t: v["valid"] for t, v in cols.items()})
     return again.select(
         "topic", "partition", "offset", "earlier_errors", by_topic({t: v["errors"] for t, v in cols.items()}).alias("errors"),

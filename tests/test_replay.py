@@ -22,12 +22,18 @@ def view(**changes) -> str:
                        "device_type": "tablet"} | changes)
 
 
+def saved(df, path):
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 @pytest.fixture(scope="module")
-def rejects(spark):
+def rejects(spark, scratch):
     """Made-up page views: accepted, of a new device, of a new device with another fault, and unreadable."""
     values = [view(), view(device_type="watch"), view(device_type=" watch"), view(device_type="watch", page_url=None), "{", None]
-    return spark.createDataFrame([("page.views", 0, i, SEEN, v) for i, v in enumerate(values)],
-                                 "topic string, partition int, offset long, broker_ts timestamp, value string")
+    messages = spark.createDataFrame([("page.views", 0, i, SEEN, v) for i, v in enumerate(values)],
+                                     "topic string, partition int, offset long, broker_ts timestamp, value string")
+    return saved(C.rejected_messages(messages), os.path.join(scratch, "view-rejects"))
 
 
 def test_only_added_values_pass(rejects):
@@ -42,9 +48,10 @@ def test_only_added_values_pass(rejects):
     assert all(r["message"] is None for o, r in got.items() if o != 1)
 
 
-def test_nothing_passes_without_added_values(spark, small_dir):
+def test_nothing_passes_without_added_values(spark, small_dir, scratch):
     messages = read_messages(spark, small_dir, EVENT_TOPICS)
-    again = C.recheck_rejects(messages, {})
+    rejects = saved(C.rejected_messages(messages), os.path.join(scratch, "all-rejects"))
+    again = saved(C.recheck_rejects(rejects, {}), os.path.join(scratch, "all-checked"))
     assert again.where("message IS NOT NULL OR errors != earlier_errors").isEmpty()
     assert again.count() == C.dead_letters(messages).count() > 0
 
