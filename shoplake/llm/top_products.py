@@ -6,6 +6,9 @@ its distance to it, and stored in blocks of neighbouring keys: thin rings around
 a pivot. By the triangle inequality a ring whose distances differ from the
 query's by more than its worst result so far holds nothing better. Rings are
 visited from the nearest outward, and those are skipped.
+
+Queries form groups and rings form bands. One task compares one group with one
+band, so a vector is sent once per group and a query once per band.
 """
 
 from __future__ import annotations
@@ -22,8 +25,12 @@ from shoplake.llm.storage import saved
 #: Bounded samples: pivots, and vectors that give each query a first bound.
 PIVOTS, FIRST_LOOK = 64, 2048
 RING_ROWS, QUERY_ROWS = 4096, 1024
-#: The rings of one block of queries are shared among so many tasks.
-TASKS_PER_BLOCK = 4
+#: Vectors and queries that one task compares.
+BAND_ROWS, GROUP_ROWS = 16 * RING_ROWS, 8 * QUERY_ROWS
+#: Fewer vectors than would fill so many bands are still shared among tasks.
+LEAST_BANDS = 12
+#: Beyond so many tasks, each compares several groups with their bands, one after another.
+MOST_TASKS = 10_000
 #: Distances are floating-point; bounds are widened by this share.
 SLACK = 1e-6
 
@@ -56,10 +63,37 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 
 
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact integer inner products, by the fastest type that holds them."""
+    """Exact whole-number inner products, in the fastest type that holds them."""
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
     kind = np.float32 if largest < 1 << 24 else np.float64 if largest < 1 << 53 else np.int64
-    return (queries.astype(kind) @ vectors.astype(kind).T).astype(np.int64)
+    return queries.astype(kind) @ vectors.astype(kind).T
+
+
+def _merge(scores: np.ndarray, others: np.ndarray, products: np.ndarray, own: np.ndarray, ids: np.ndarray,
+           bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best of each row's results so far and of its ``products`` with the vectors ``ids``.
+
+    Products below ``bound`` can't enter the results. Mostly few are left, and only these are sorted.
+    """
+    n, k = scores.shape
+    row, column = np.nonzero(products >= bound[:, None])
+    if len(row) > 8 * n * k:
+        products = products.astype(np.int64)
+        products[own[:, None] == ids] = _NONE
+        new, new_ids = _best(products, ids, k)
+        return _best(np.hstack([scores, new]), np.hstack([others, new_ids]), k)
+    other = own[row] != ids[column]
+    row, column = row[other], column[other]
+    if not len(row):
+        return scores, others
+    rows = np.concatenate([np.repeat(np.arange(n), k), row])
+    values = np.concatenate([scores.ravel(), products[row, column].astype(np.int64)])
+    names = np.concatenate([others.ravel(), ids[column]])
+    order = np.lexsort((names, -values, rows))
+    counts = np.bincount(rows, minlength=n)
+    place = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    order = order[place < k]
+    return values[order].reshape(n, k), names[order].reshape(n, k)
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 20, row_id: str = "vec_id",
@@ -84,6 +118,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, row_id: str
     if not count:
         return rows.sparkSession.createDataFrame([], result)
 
+    # No component is longer than its vector.
+    kind = next((t for t, most in (("i1", 127), ("<i2", 32767), ("<i4", (1 << 31) - 1)) if longest <= most ** 2), "<i8")
+
     def lifted(v: np.ndarray) -> np.ndarray:
         return np.hstack([v, np.sqrt(np.maximum(0, longest - (v * v).sum(axis=1)))[:, None]])
 
@@ -100,16 +137,16 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, row_id: str
             v = matrix(batch.column(1), size)
             to = distances(lifted(v))
             nearest = to.argmin(axis=1)
-            packed = v.astype("<i8" if np.abs(v).max(initial=0) >= 1 << 31 else "<i4")
+            packed = v.astype(kind)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(2), pa.array(nearest.astype(np.int32)),
                 pa.array(to[np.arange(len(v)), nearest]), pa.array([row.tobytes() for row in packed], pa.binary())],
                 ["id", "asks", "pivot", "distance", "packed"])
 
-    keys = rows.mapInArrow(keyed, "id bigint, asks boolean, pivot int, distance double, packed binary")
+    keys = saved(rows.mapInArrow(keyed, "id bigint, asks boolean, pivot int, distance double, packed binary"), "keys")
 
     def unpack(packed: bytes, n: int) -> np.ndarray:
-        return np.frombuffer(packed, "<i8" if len(packed) == 8 * n * size else "<i4").reshape(n, size)
+        return np.frombuffer(packed, kind).reshape(n, size)
 
     def blocks(rows_each: int):
         """Pack sorted rows into blocks of one pivot."""
@@ -122,31 +159,23 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, row_id: str
                 for low, high in zip(cuts[:-1], cuts[1:]):
                     for a in range(low, high, rows_each):
                         b = min(a + rows_each, high)
-                        widest = max(map(len, packed[a:b]), default=0)
-                        data = b"".join(p if len(p) == widest else np.frombuffer(p, "<i4").astype("<i8").tobytes()
-                                        for p in packed[a:b])
                         out.append({"pivot": int(pivot[a]), "low": distance[a:b].min(), "high": distance[a:b].max(),
-                                    "ids": ids[a:b].tobytes(), "data": data})
+                                    "ids": ids[a:b].tobytes(), "data": b"".join(packed[a:b])})
                 yield pa.RecordBatch.from_pylist(out, pa.schema([
                     ("pivot", pa.int32()), ("low", pa.float64()), ("high", pa.float64()),
                     ("ids", pa.binary()), ("data", pa.binary())]))
         return run
 
     block = "pivot int, low double, high double, ids binary, data binary"
-    parts = max(1, -(-count // (8 * RING_ROWS)))
-    rings = saved(keys.repartitionByRange(parts, "pivot", "distance", "id").sortWithinPartitions("pivot", "distance")
-                  .mapInArrow(blocks(RING_ROWS), block), "rings")
-    # Repeated query rows would share the ranks of one id among copies of the same results.
-    questions = keys.where("asks").groupBy("id").agg(F.min(F.struct("packed", "asks", "pivot", "distance")).alias("q"))
-    questions = questions.select("id", "q.asks", "q.pivot", "q.distance", "q.packed")
-    asking = saved(questions.repartitionByRange(parts, "pivot", "distance", "id")
-                   .sortWithinPartitions("pivot", "distance").mapInArrow(blocks(QUERY_ROWS), block), "queries")
+    bands = max(-(-count // BAND_ROWS), min(LEAST_BANDS, -(-count // RING_ROWS)))
+    rings = saved(keys.repartitionByRange(bands, "pivot", "distance", "id").sortWithinPartitions("pivot", "distance")
+                  .mapInArrow(blocks(RING_ROWS), block).withColumn("band", F.spark_partition_id()), "rings")
 
     def first_worst(ids: np.ndarray, v: np.ndarray) -> np.ndarray:
         """Each query's k-th best score within the first look."""
         if len(look_ids) < k:
             return np.full(len(v), _NONE)
-        scores = _products(v, look_vectors)
+        scores = _products(v, look_vectors).astype(np.int64)
         scores[ids[:, None] == look_ids] = _NONE
         return _best(scores, look_ids, k)[0][:, -1]
 
@@ -155,67 +184,79 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, row_id: str
         squares = (v.astype(float) ** 2).sum(1) + longest - 2.0 * worst
         return np.where(worst == _NONE, np.inf, np.sqrt(np.maximum(0, squares)) * (1 + SLACK) + SLACK * longest ** 0.5)
 
-    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each block of queries the distances from every pivot at which rings matter."""
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add each query's first bound, and the distances from every pivot at which rings matter to the block."""
         for batch in batches:
             for row in batch.to_pylist():
                 ids = np.frombuffer(row["ids"], "<i8")
                 v = unpack(row["data"], len(ids))
                 worst = first_worst(ids, v)
-                to = distances(np.hstack([v, np.zeros((len(v), 1))]))
-                near, far = to - reach(v, worst)[:, None], to + reach(v, worst)[:, None]
+                to, within = distances(np.hstack([v, np.zeros((len(v), 1))])), reach(v, worst)[:, None]
                 yield pa.RecordBatch.from_pydict({
-                    "block": pa.array([int(ids[0])] * len(pivots)), "at": pa.array(np.arange(len(pivots), dtype=np.int32)),
-                    "near": pa.array(near.min(0)), "far": pa.array(far.max(0)), "centre": pa.array(to.mean(0)),
-                    "asking": pa.array([row["ids"]] * len(pivots)), "questions": pa.array([row["data"]] * len(pivots))})
-
-    need = asking.mapInArrow(wanted, "block bigint, at int, near double, far double, centre double, "
-                                     "asking binary, questions binary")
-    visits = need.join(rings, (F.col("at") == F.col("pivot")) & (F.col("low") <= F.col("far"))
-                       & (F.col("high") >= F.col("near")))
+                    "ids": pa.array([row["ids"]]), "data": pa.array([row["data"]]),
+                    "worst": pa.array([worst.astype("<i8").tobytes()]), "pivots": pa.array([[
+                        {"at": at, "near": near, "far": far, "centre": centre} for at, (near, far, centre) in enumerate(
+                            zip((to - within).min(0).tolist(), (to + within).max(0).tolist(), to.mean(0).tolist()))]],
+                        pa.list_(pa.struct([("at", pa.int32()), ("near", pa.float64()), ("far", pa.float64()),
+                                            ("centre", pa.float64())])))})
+
+    # Repeated query rows would share the ranks of one id among copies of the same results.
+    questions = keys.where("asks").groupBy("id").agg(F.min(F.struct("packed", "asks", "pivot", "distance")).alias("q"))
+    questions = questions.select("id", "q.asks", "q.pivot", "q.distance", "q.packed")
+    groups = max(1, -(-keys.where("asks").count() // GROUP_ROWS))
+    asking = saved(questions.repartitionByRange(groups, "pivot", "distance", "id")
+                   .sortWithinPartitions("pivot", "distance").mapInArrow(blocks(QUERY_ROWS), block)
+                   .mapInArrow(bounded, "ids binary, data binary, worst binary, "
+                                        "pivots array<struct<at int, near double, far double, centre double>>")
+                   .withColumn("group", F.spark_partition_id()), "queries")
+    # A few numbers per group and pivot, saved so that the planner knows how small they are.
+    need = saved(asking.select("group", F.inline("pivots")).groupBy("group", "at").agg(
+        F.min("near").alias("near"), F.max("far").alias("far"), F.avg("centre").alias("centre")), "needs")
     gap = F.greatest(F.lit(0.0), F.col("low") - F.col("centre"), F.col("centre") - F.col("high"))
-    share = F.pmod(F.xxhash64("ids"), F.lit(TASKS_PER_BLOCK))
-    visits = (visits.withColumn("gap", gap).withColumn("share", share).repartition("block", "share")
-              .sortWithinPartitions("block", "share", "gap"))
+    visits = rings.join(need, (F.col("at") == F.col("pivot")) & (F.col("low") <= F.col("far"))
+                        & (F.col("high") >= F.col("near"))).select(
+        "group", "band", gap.alias("gap"), "pivot", "low", "high", "ids", "data", F.lit(None).cast("binary").alias("worst"))
+    # Queries have no gap, so they come before the rings of their group and band.
+    everywhere = asking.select("group", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"), "ids", "data", "worst")
+    tasks = min(groups * bands, MOST_TASKS)
+    cells = (visits.unionByName(everywhere, allowMissingColumns=True)
+             .repartitionById(tasks, ((F.col("group").cast("long") * bands + F.col("band")) % tasks).cast("int"))
+             .sortWithinPartitions("group", "band", F.col("gap").asc_nulls_first()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, state = None, None
+        now, states = None, []
 
-        def results() -> pa.RecordBatch:
-            ids, _, _, scores, others, start = state
-            keep = (scores != _NONE) & (scores >= start[:, None])
-            return pa.RecordBatch.from_arrays([
-                pa.array(np.repeat(ids, keep.sum(1))), pa.array(others[keep]), pa.array(scores[keep])],
-                ["query_id", "vec_id", "score"])
+        def results() -> Iterator[pa.RecordBatch]:
+            for ids, _, _, scores, others, start in states:
+                keep = (scores != _NONE) & (scores >= start[:, None])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.repeat(ids, keep.sum(1))), pa.array(others[keep]), pa.array(scores[keep])],
+                    ["query_id", "vec_id", "score"])
 
         for batch in batches:
             for i in range(len(batch)):
-                row = {name: batch.column(name)[i].as_py() for name in ("block", "share", "at", "low", "high", "ids")}
-                if (row["block"], row["share"]) != now:
-                    if state:
-                        yield results()
-                    ids = np.frombuffer(batch.column("asking")[i].as_py(), "<i8")
-                    v = unpack(batch.column("questions")[i].as_py(), len(ids))
-                    worst = first_worst(ids, v)
-                    now = row["block"], row["share"]
-                    state = [ids, v, distances(np.hstack([v, np.zeros((len(v), 1))])),
-                             np.full((len(v), k), _NONE), np.full((len(v), k), -1), worst]
-                ids, v, to, scores, others, start = state
-                within = reach(v, np.maximum(start, scores[:, -1]))
-                away = to[:, row["at"]]
-                open_to = np.flatnonzero((row["low"] - away <= within) & (away - row["high"] <= within))
-                if len(open_to):
-                    found = np.frombuffer(row["ids"], "<i8")
-                    data = unpack(batch.column("data")[i].as_py(), len(found))
-                    products = _products(v[open_to], data)
-                    products[ids[open_to][:, None] == found] = _NONE
-                    new, new_ids = _best(products, found, k)
-                    scores[open_to], others[open_to] = _best(
-                        np.hstack([scores[open_to], new]), np.hstack([others[open_to], new_ids]), k)
-        if state:
-            yield results()
-
-    found = visits.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+                if (row["group"], row["band"]) != now:
+                    yield from results()
+                    now, states = (row["group"], row["band"]), []
+                found = np.frombuffer(row["ids"], "<i8")
+                data = unpack(row["data"], len(found))
+                if row["worst"] is not None:
+                    states.append([found, data, distances(np.hstack([data, np.zeros((len(data), 1))])),
+                                   np.full((len(data), k), _NONE), np.full((len(data), k), -1),
+                                   np.frombuffer(row["worst"], "<i8")])
+                    continue
+                for state in states:
+                    ids, v, to, scores, others, start = state
+                    bound = np.maximum(start, scores[:, -1])
+                    within, away = reach(v, bound), to[:, row["pivot"]]
+                    open_to = np.flatnonzero((row["low"] - away <= within) & (away - row["high"] <= within))
+                    if len(open_to):
+                        scores[open_to], others[open_to] = _merge(
+                            scores[open_to], others[open_to], _products(v[open_to], data), ids[open_to], found, bound[open_to])
+        yield from results()
+
+    found = cells.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

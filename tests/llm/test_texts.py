@@ -163,6 +163,16 @@ def test_top_products_equal_brute_force(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_top_products_send_no_vectors_to_all_tasks(spark):
+    """What Spark collects and sends to every task has to stay small, however many queries there are."""
+    rows = [(i, [float(i % 7), float(i % 5), 1.0]) for i in range(60)]
+    found = top_products.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 9)
+    plan = found._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    sent = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan)
+    columns = {c.split("#")[0] for s in sent for c in s.split(", ")}
+    assert columns <= {"group", "at", "near", "far", "centre"}
+
+
 def test_top_products_of_repeated_queries(spark):
     rows = [(i, [float(i % 7), float(i % 5), 1.0]) for i in range(60)]
     find = lambda rows: sorted(tuple(r) for r in top_products.top_products(
