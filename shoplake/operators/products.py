@@ -12,17 +12,33 @@ def _named(column: str) -> Column:
     return F.col(column).isNotNull() & (F.col(column) != "")
 
 
+#: Pairs of products that one task forms or counts, about.
+PAIRS_PER_TASK = 500_000
+
+
 def also_bought(orders: DataFrame, top: int = 10) -> DataFrame:
     """For each product the ``top`` others that most of its buyers also bought, ties by the other's id.
 
     Orders are reduced to one row per customer and product first, so a customer counts once
-    however often they buy, and products meet through their customers only.
+    however often they buy, and products meet through their customers only. There are as many
+    tasks as the pairs need, and the pairs of a customer with very many products are formed by several.
     """
     bought = orders.where(_named("customer_id") & _named("product_id")).select("customer_id", "product_id").distinct()
     buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-    other = bought.select("customer_id", F.col("product_id").alias("other_product_id"))
-    both = (bought.join(other, "customer_id").where("product_id != other_product_id")
-            .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("customers")))
+    own_pairs = lambda products: products * products / 2
+    pairs = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).agg(F.sum(own_pairs(F.col("n")))).first()[0] or 0
+    tasks = 1 + int(pairs // PAIRS_PER_TASK)
+    products = F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
+    dealt = bought.withColumn("pieces", F.ceil(own_pairs(products) / PAIRS_PER_TASK).cast("int"))
+    one = dealt.select("customer_id", "product_id", F.pmod(F.xxhash64("product_id"), "pieces").cast("int").alias("piece"))
+    other = dealt.select("customer_id", F.col("product_id").alias("other_product_id"),
+                         F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
+    place, pair = ["customer_id", "piece"], ["product_id", "other_product_id"]
+    # Each pair is counted in one direction and then listed in both.
+    counts = (one.repartition(tasks, *place).join(other.repartition(tasks, *place), place)
+              .where("product_id < other_product_id").select(*pair).repartition(tasks, *pair)
+              .groupBy(*pair).agg(F.count(F.lit(1)).alias("customers")))
+    both = counts.union(counts.select("other_product_id", "product_id", "customers"))
     order = Window.partitionBy("product_id").orderBy(F.desc("customers"), "other_product_id")
     best = both.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top)
     return best.join(buyers, "product_id").select(

@@ -15,6 +15,12 @@ def test_also_bought(spark, sf_dir):
     assert_same(reports.also_bought(spark, sf_dir), *duck(sf_dir, products_sql.ALSO_BOUGHT_SQL))
 
 
+def test_also_bought_divides_large_customers(spark, sf_dir, monkeypatch):
+    """With a low limit the products of most customers are dealt out to several tasks; nothing else changes."""
+    monkeypatch.setattr(products, "PAIRS_PER_TASK", 500)
+    assert_same(reports.also_bought(spark, sf_dir), *duck(sf_dir, products_sql.ALSO_BOUGHT_SQL))
+
+
 def test_unusual_volume(spark, sf_dir):
     got = reports.unusual_volume(spark, sf_dir)
     assert_same(got, *duck(sf_dir, products_sql.UNUSUAL_VOLUME_SQL))
