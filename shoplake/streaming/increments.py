@@ -154,6 +154,18 @@ def _reports(partial: DataFrame, days: list[str]) -> DataFrame:
         of("carrier_performance").select(*shown(("key_1", "carrier"), ("rows", "shipments"), ("values_a", "unique_orders")))])
 
 
+def uncovered(partial: DataFrame, covered: DataFrame) -> DataFrame:
+    """(name, batch, first): saved batches that the reports don't cover yet, each with its earliest day.
+
+    Nothing is joined, as all rows of a batch would then meet in one task; each task first reduces
+    its own to one per batch and day.
+    """
+    days = partial.select("name", "batch", "run_date").distinct().withColumn("done", F.lit(False))
+    done = covered.select("name", "batch", F.lit(None).cast("string").alias("run_date"), F.lit(True).alias("done"))
+    return days.union(done).groupBy("name", "batch").agg(
+        F.min("run_date").alias("first"), F.bool_or("done").alias("done")).where("NOT done").drop("done")
+
+
 def update_reports(tables: dict[str, DataFrame], root: str) -> None:
     """Bring the reports of all landed days up to date with the new rows of each table.
 
@@ -167,8 +179,7 @@ def update_reports(tables: dict[str, DataFrame], root: str) -> None:
         read_increments(spark, f"{root}/partial/{name}", f"{_PARTIAL}, batch long").withColumn("name", F.lit(name))
         for name in tables]).where("run_date IS NOT NULL")
     covered = read_increments(spark, f"{root}/covered", "name string, batch long")
-    new = partial.select("name", "batch", "run_date").join(covered, ["name", "batch"], "left_anti").groupBy("name", "batch").agg(
-        F.min("run_date").alias("first")).collect()
+    new = uncovered(partial, covered).collect()
     if not new:
         return
     since = min(r["first"] for r in new)

@@ -71,3 +71,12 @@ def test_only_later_days_are_stated_again(runs):
     """The second run brought rows from the fifth on; the reports of the days before kept their files."""
     first = {p for p in runs[1][0] if "run_date=2026030" in p}
     assert first and all(runs[1][1].get(p) == runs[1][0][p] for p in first)
+
+
+def test_uncovered_batches_are_found_without_a_join(spark):
+    """A join would bring all rows of a batch into one task."""
+    partial = spark.createDataFrame([("a", 0, "20260302"), ("a", 1, "20260304"), ("a", 1, "20260303"), ("b", 0, "20260305")],
+                                    "name string, batch long, run_date string")
+    found = increments.uncovered(partial, spark.createDataFrame([("a", 0), ("c", 0)], "name string, batch long"))
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 1, "20260303"), ("b", 0, "20260305")]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
