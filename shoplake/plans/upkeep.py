@@ -63,15 +63,17 @@ def compaction_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- erasure ------------------------------------------------------------------------
 
-def erase_customers(spark: SparkSession, root: str, customers: list[str]) -> DataFrame:
+def erase_customers(spark: SparkSession, root: str, customers: list[str], compression: str = "none") -> DataFrame:
     """Remove all orders and page views of ``customers``, and the shipments of those orders.
 
     A line is theirs if its customer id, without blanks at the ends, is one of
     ``customers``. A shipment goes if its order id is that of an erased order,
     whenever either landed. Lines that are no JSON object stay. All three topics
     are replaced in one step: a stop midway can't leave shipments behind whose
-    orders are gone. Returns (table_name, year, month, day, hour, erased,
-    remaining) for each hour that lost lines.
+    orders are gone. ``compression`` is that of the objects written anew: name
+    ``gzip`` for a lake of gzip objects, or its hours become several times larger.
+    Returns (table_name, year, month, day, hour, erased, remaining) for each hour
+    that lost lines.
     """
     configure(spark)
     finish(spark, root)
@@ -88,7 +90,7 @@ def erase_customers(spark: SparkSession, root: str, customers: list[str]) -> Dat
     marked = own.select("value", *HOUR, "erase").union(sent.select("value", *HOUR, "erase"))
     per_hour = marked.groupBy(*HOUR).agg(F.count_if("erase").alias("erased"), F.count_if(~F.col("erase")).alias("kept"))
     hit = per_hour.where("erased > 0").collect()
-    replace_hours(spark, root, _hours(hit), marked.where(_in_hours(hit)).where(~F.col("erase")))
+    replace_hours(spark, root, _hours(hit), marked.where(_in_hours(hit)).where(~F.col("erase")), compression)
     left = current_lines(spark, root).where(_in_hours(hit)).groupBy(*HOUR).agg(F.count("*").alias("remaining"))
     table = F.element_at(F.create_map(*[F.lit(x) for name, (topic, _) in lake.TABLE_COLUMNS.items()
                                         for x in (topic, name)]), F.col("topic"))
